@@ -94,16 +94,18 @@ def next_hit_durations(enriched: DataFrame) -> F.Column:
 def sessions(enriched: DataFrame, is_product: F.Column, user: str = "user_id") -> DataFrame:
     """One row per (visitor, session) from ``with_neighbours`` output.
 
-    Also sums product-page durations per session, for visitor features.
+    Also carries the duration and the summed product-page dwell time in
+    integer microseconds (``_duration_us``, ``_product_us``), so sums over
+    sessions are exact and do not depend on summation order.
     """
-    dur = next_hit_durations(enriched)
+    dur_us = F.col("_next_us") - F.col("_us")
     return (
         enriched.groupBy(user, "_start_us")
         .agg(
             F.max("_us").alias("_end_us"),
             F.count(F.lit(1)).alias("n_hits"),
             F.count_if(is_product).alias("n_product_hits"),
-            F.sum(F.when(is_product, dur)).alias("_product_seconds"),
+            F.sum(F.when(is_product, dur_us)).alias("_product_us"),
         )
         .select(
             user,
@@ -112,7 +114,8 @@ def sessions(enriched: DataFrame, is_product: F.Column, user: str = "user_id") -
             "n_hits",
             "n_product_hits",
             ((F.col("_end_us") - F.col("_start_us")) / F.lit(float(MICROS))).alias("duration_seconds"),
-            "_product_seconds",
+            (F.col("_end_us") - F.col("_start_us")).alias("_duration_us"),
+            "_product_us",
         )
     )
 

@@ -45,27 +45,29 @@ def browse_session_table(hits: DataFrame) -> DataFrame:
 
 
 def browse_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return browse_session_table(load_hits(spark, base)).drop("_product_seconds")
+    return browse_session_table(load_hits(spark, base)).drop("_duration_us", "_product_us")
 
 
 def browse_features(hits: DataFrame) -> DataFrame:
+    """Per visitor: sessions, hits, session time and product-page dwell time."""
     s = browse_session_table(hits)
-    return s.groupBy("user_id").agg(
+    us = F.lit(float(H.MICROS))
+    per_user = s.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n_sessions"),
         F.sum("n_hits").cast("long").alias("n_hits"),
-        F.sum("duration_seconds").alias("total_session_seconds"),
-        F.avg("duration_seconds").alias("mean_session_seconds"),
+        F.sum("_duration_us").alias("_total_us"),
         F.sum("n_product_hits").cast("long").alias("n_product_hits"),
-        F.coalesce(F.sum("_product_seconds"), F.lit(0.0)).alias("product_seconds"),
-    ).select(
+        F.sum("_product_us").alias("_product_us"),
+    )
+    return per_user.select(
         "user_id",
         phone_from_user_id(F.col("user_id")).alias("phone"),
         "n_sessions",
         "n_hits",
-        "total_session_seconds",
-        "mean_session_seconds",
+        (F.col("_total_us") / us).alias("total_session_seconds"),
+        (F.col("_total_us") / F.col("n_sessions") / us).alias("mean_session_seconds"),
         "n_product_hits",
-        "product_seconds",
+        (F.coalesce(F.col("_product_us"), F.lit(0)) / us).alias("product_seconds"),
     )
 
 

@@ -136,7 +136,7 @@ class SessionTable:
         hits = self.spark.read.parquet(self.hits).where(F.col("ubucket").isin(touched))
         product = F.coalesce(F.col("page_type") == "product", F.lit(False))
         sess = H.sessions(H.with_neighbours(hits.select(*PAGE_HITS.fieldNames(), "ubucket")), product)
-        enriched = sess.drop("_product_seconds").withColumn("ubucket", self._bucket())
+        enriched = sess.drop("_duration_us", "_product_us").withColumn("ubucket", self._bucket())
         _overwrite_partitions(enriched, self.sessions, "ubucket")
 
     def table(self) -> DataFrame:
