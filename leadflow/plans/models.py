@@ -228,7 +228,7 @@ def predict(name: str, enc: Encoded) -> DataFrame:
 def all_predictions(enc: Encoded) -> DataFrame:
     out = None
     for key, label in MODEL_NAMES.items():
-        one = predict(key, enc).withColumn("model", F.lit(label))
+        one = predict(key, enc).select("phone", "split", "label", "prediction").withColumn("model", F.lit(label))
         out = one if out is None else out.unionByName(one)
     return out
 
