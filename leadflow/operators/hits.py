@@ -4,10 +4,10 @@ A visitor can produce a large share of all hits (a staff account, a bot), so
 no step sorts one visitor's whole history in one task. Hits are bucketed by
 (visitor, ts // gap). The hit before or after any hit, when it lies within
 one gap, is in the same or a neighbouring bucket, so a window inside each
-bucket plus a small per-bucket boundary table (first and last ts) joined
-back by (visitor, bucket +- 1) gives exact neighbours. A session's start is
-carried across buckets through that boundary table as well, which has at
-most one row per visitor per gap-long interval.
+bucket plus a per-bucket summary (first and last hit, last session start)
+gives exact neighbours and session starts. The summary has at most one row
+per visitor per gap-long interval, whatever the number of hits, so the
+cross-bucket step that orders one visitor's buckets stays small.
 """
 
 from __future__ import annotations
@@ -45,44 +45,59 @@ def with_neighbours(
 
     Hits of a visitor, ordered by (ts, tie), share a session while each gap to
     the previous hit is at most ``gap_seconds``.
+
+    Plan: one shuffle puts each (visitor, bucket) in one task, where a single
+    window pass gives in-bucket neighbours and in-bucket session starts. A
+    per-bucket summary (first and last hit, last in-bucket start) is
+    aggregated on that same partitioning, resolved across buckets on its own
+    (it is far smaller than the hits), and joined back by (visitor, bucket).
     """
     gap_us = gap_seconds * MICROS
     h = hits.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp"))).withColumn(
         "_b", F.floor(F.col("_us") / F.lit(gap_us)).cast("long")
     )
     w = Window.partitionBy(user, "_b").orderBy("_us", tie)
-    h = h.withColumns({"_lag": F.lag("_us").over(w), "_lead": F.lead("_us").over(w)})
-
-    edges = h.groupBy(user, "_b").agg(F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"))
-    before = edges.select(F.col(user).alias("_u1"), (F.col("_b") + 1).alias("_b1"), F.col("_last_us").alias("_prev_bucket_last"))
-    after = edges.select(F.col(user).alias("_u2"), (F.col("_b") - 1).alias("_b2"), F.col("_first_us").alias("_next_bucket_first"))
-    h = (
-        h.join(before, (F.col(user) == F.col("_u1")) & (F.col("_b") == F.col("_b1")), "left")
-        .join(after, (F.col(user) == F.col("_u2")) & (F.col("_b") == F.col("_b2")), "left")
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    lag = F.lag("_us").over(w)
+    h = h.withColumns({"_lag": lag, "_lead": F.lead("_us").over(w)})
+    h = h.withColumn("_inner_start", F.when(F.col("_us") - F.col("_lag") > gap_us, F.col("_us")))
+    h = h.withColumn("_run_start", F.last("_inner_start", ignorenulls=True).over(running))
+
+    buckets = h.groupBy(user, "_b").agg(
+        F.min("_us").alias("_first_us"),
+        F.max("_us").alias("_last_us"),
+        F.max("_inner_start").alias("_last_inner_start"),
+    )
+    by_user = Window.partitionBy(user).orderBy("_b")
+    prev_b = F.lag("_b").over(by_user)
+    buckets = buckets.withColumns(
+        {
+            "_prev_last": F.when(prev_b == F.col("_b") - 1, F.lag("_last_us").over(by_user)),
+            "_next_first": F.when(F.lead("_b").over(by_user) == F.col("_b") + 1, F.lead("_first_us").over(by_user)),
+        }
     )
-    prev_us = F.coalesce(F.col("_lag"), F.col("_prev_bucket_last"))
-    next_us = F.coalesce(F.col("_lead"), F.col("_next_bucket_first"))
+    opens = F.col("_prev_last").isNull() | (F.col("_first_us") - F.col("_prev_last") > gap_us)
+    buckets = buckets.withColumn("_first_start", F.when(opens, F.col("_first_us")))
+    buckets = buckets.withColumn("_bucket_last_start", F.coalesce(F.col("_last_inner_start"), F.col("_first_start")))
+    carried = F.last("_bucket_last_start", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(
+        F.col(user).alias("_u"),
+        F.col("_b").alias("_bb"),
+        "_prev_last",
+        "_next_first",
+        F.coalesce(F.col("_first_start"), carried).alias("_entry_start"),
+    )
+
+    h = h.join(buckets, (F.col(user) == F.col("_u")) & (F.col("_b") == F.col("_bb")), "left")
+    prev_us = F.coalesce(F.col("_lag"), F.col("_prev_last"))
+    next_us = F.coalesce(F.col("_lead"), F.col("_next_first"))
     h = h.withColumns(
         {
             "_prev_us": F.when(F.col("_us") - prev_us <= gap_us, prev_us),
             "_next_us": F.when(next_us - F.col("_us") <= gap_us, next_us),
+            "_start_us": F.coalesce(F.col("_run_start"), F.col("_entry_start")),
         }
     )
-    h = h.withColumn("_start_here", F.when(F.col("_prev_us").isNull(), F.col("_us")))
-    local_start = F.last("_start_here", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    h = h.withColumn("_local_start", local_start)
-
-    # Latest session start in earlier buckets, for hits before the first start
-    # of their own bucket.
-    starts = h.groupBy(user, "_b").agg(F.max("_start_here").alias("_bucket_last_start"))
-    carry_w = Window.partitionBy(user).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    carries = starts.select(
-        F.col(user).alias("_u3"),
-        F.col("_b").alias("_b3"),
-        F.last("_bucket_last_start", ignorenulls=True).over(carry_w).alias("_carry_start"),
-    )
-    h = h.join(carries, (F.col(user) == F.col("_u3")) & (F.col("_b") == F.col("_b3")), "left")
-    h = h.withColumn("_start_us", F.coalesce(F.col("_local_start"), F.col("_carry_start")))
     return h.select(*hits.columns, "_us", "_prev_us", "_next_us", "_start_us")
 
 
