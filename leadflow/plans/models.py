@@ -11,10 +11,12 @@ and are built from Spark operations:
 
 from __future__ import annotations
 
+import sys
 import math
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
     GBTClassifier,
@@ -32,6 +34,10 @@ from leadflow.functions.columns import half_up_pct
 from leadflow.plans.features import Encoded, encoded_customers
 from leadflow.session import work_dir
 
+# Functions of this module run inside Python workers; ship them with the task
+# instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SEED = 42
 MODEL_NAMES = {
     "knn": "KNN",

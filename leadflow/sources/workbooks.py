@@ -1,0 +1,145 @@
+"""Registration workbooks (xlsx) read in parallel, one file per task.
+
+A zip container cannot be split, so each workbook is one task: Spark lists
+and ships the files (``binaryFile``), and an Arrow-batched ``mapInPandas``
+reads cell values with the standard library (shared and inline strings,
+numbers, booleans, gaps). Sheets are numbered in the order the caller gives,
+and ``row_id = sheet_idx * 2^40 + row``, so "first" keeps meaning first in
+that order. Typing and column mapping happen afterwards in Spark.
+"""
+
+from __future__ import annotations
+
+import sys
+import io
+import posixpath
+import re
+import zipfile
+from collections.abc import Iterator, Sequence
+from xml.etree import ElementTree
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructType
+
+from leadflow.sources.schemas import REGISTRATIONS
+
+# Functions of this module run inside Python workers; ship them with the task
+# instead of requiring the package to be installed on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main"}
+REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
+PKG_REL_NS = {"r": "http://schemas.openxmlformats.org/package/2006/relationships"}
+ROW_BITS = 40
+CELL_SCHEMA = "path string, sheet_name string, row long, cells array<string>"
+# Day zero of spreadsheet date serial numbers (1900 date system).
+EXCEL_EPOCH = "1899-12-30"
+
+
+def _text(node) -> str:
+    return "".join(t.text or "" for t in node.iter(f"{{{NS['m']}}}t"))
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def read_cells(path: str, content: bytes) -> Iterator[tuple[str, str, int, list[str | None]]]:
+    """(path, sheet name, row number from 0, cell texts) for every row of
+    every sheet of one workbook; the header is row 0."""
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        names = set(z.namelist())
+        shared = []
+        if "xl/sharedStrings.xml" in names:
+            root = ElementTree.fromstring(z.read("xl/sharedStrings.xml"))
+            shared = [_text(si) for si in root.findall("m:si", NS)]
+        rels = ElementTree.fromstring(z.read("xl/_rels/workbook.xml.rels"))
+        targets = {r.get("Id"): r.get("Target") for r in rels.findall("r:Relationship", PKG_REL_NS)}
+        book = ElementTree.fromstring(z.read("xl/workbook.xml"))
+        for sheet in book.findall("m:sheets/m:sheet", NS):
+            target = targets[sheet.get(REL_NS)]
+            part = target.lstrip("/") if target.startswith("/") else posixpath.normpath(posixpath.join("xl", target))
+            root = ElementTree.fromstring(z.read(part))
+            for i, row in enumerate(root.findall("m:sheetData/m:row", NS)):
+                values: dict[int, str | None] = {}
+                for c in row.findall("m:c", NS):
+                    kind = c.get("t")
+                    v = c.find("m:v", NS)
+                    if kind == "s" and v is not None:
+                        val = shared[int(v.text)]
+                    elif kind == "inlineStr":
+                        is_ = c.find("m:is", NS)
+                        val = _text(is_) if is_ is not None else None
+                    else:
+                        val = v.text if v is not None else None
+                    values[_col_index(c.get("r"))] = val
+                width = max(values) + 1 if values else 0
+                row_no = int(row.get("r")) - 1 if row.get("r") else i
+                yield path, sheet.get("name"), row_no, [values.get(j) for j in range(width)]
+
+
+def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for pdf in batches:
+        out = [r for path, content in zip(pdf["path"], pdf["content"]) for r in read_cells(path, bytes(content))]
+        yield pd.DataFrame(out, columns=["path", "sheet_name", "row", "cells"])
+
+
+def workbook_cells(spark: SparkSession, folder: str) -> DataFrame:
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
+    return files.mapInPandas(_parse, CELL_SCHEMA)
+
+
+def read_workbooks(
+    spark: SparkSession,
+    folder: str,
+    sheet_order: Sequence[str],
+    schema: StructType = REGISTRATIONS,
+    headers: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows of the named sheets, typed to ``schema``, with ``sheet_idx``,
+    ``sheet_name`` and an order-keeping ``row_id``.
+
+    ``headers`` maps header text to column name (identity by default). Date
+    columns accept spreadsheet serial numbers or ISO text. Sheets not named
+    in ``sheet_order`` are skipped.
+    """
+    headers = headers or {}
+    order = spark.createDataFrame([(n, i) for i, n in enumerate(sheet_order)], "sheet_name string, sheet_idx long")
+    cells = workbook_cells(spark, folder).join(F.broadcast(order), "sheet_name")
+    head = cells.where(F.col("row") == 0).select(
+        "path", "sheet_name", F.transform("cells", lambda h: F.coalesce(_header_map(headers)[h], h)).alias("_header")
+    )
+    body = cells.where(F.col("row") > 0).join(head, ["path", "sheet_name"])
+    provided = {"row_id", "sheet_idx", "sheet_name"}
+    cols = []
+    for field in schema.fields:
+        if field.name in provided:
+            continue
+        pos = F.array_position(F.col("_header"), F.lit(field.name))
+        raw = F.when(pos > 0, F.try_element_at(F.col("cells"), pos.cast("int")))
+        if isinstance(field.dataType, DateType):
+            serial = raw.try_cast("double")
+            value = F.coalesce(F.date_add(F.lit(EXCEL_EPOCH).cast("date"), F.floor(serial).cast("int")), raw.try_cast("date"))
+        else:
+            value = raw.try_cast(field.dataType)
+        cols.append(value.alias(field.name))
+    out = body.select(
+        (F.col("sheet_idx") * F.lit(1 << ROW_BITS) + F.col("row")).alias("row_id"),
+        "sheet_idx",
+        "sheet_name",
+        *cols,
+    )
+    return out.select(*schema.fieldNames())
+
+
+def _header_map(headers: dict[str, str]):
+    if not headers:
+        return F.create_map().cast("map<string,string>")
+    return F.create_map(*[x for k, v in headers.items() for x in (F.lit(k), F.lit(v))])
