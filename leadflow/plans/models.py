@@ -11,8 +11,10 @@ and are built from Spark operations:
 
 from __future__ import annotations
 
-import sys
 import math
+import sys
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -31,7 +33,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from leadflow.functions.columns import half_up_pct
-from leadflow.plans.features import Encoded, encoded_customers
+from leadflow.plans.customers import customers
+from leadflow.plans.features import Encoded, encode
 from leadflow.session import work_dir
 
 # Functions of this module run inside Python workers; ship them with the task
@@ -58,10 +61,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 
 
 def prepared(spark: SparkSession, base: str) -> Encoded:
-    """Encoded customers with lineage cut by a checkpoint in the shared
-    checkpoint folder, so every model reads the same materialized rows."""
+    """Encoded customers with lineage cut by checkpoints in the shared
+    checkpoint folder, so every model reads the same materialized rows.
+
+    The customer table is built once, hash-partitioned by phone over the
+    cluster's default parallelism and sorted within partitions: model fits
+    are many small passes over it, and a fixed partitioning and row order
+    keep per-partition sampling (random forest bootstraps) reproducible.
+    The level vocabulary is fitted on that checkpoint, and the encoding is
+    checkpointed again, so no fit re-runs the cleaning pipeline.
+    """
     ensure_checkpoint_dir(spark)
-    enc = encoded_customers(spark, base)
+    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    cust = customers(spark, base).repartition(n_parts, "phone").sortWithinPartitions("phone").checkpoint(eager=True)
+    enc = encode(cust)
     cols = ["phone", "split", "label", "features", *[f"{f}_idx" for f in enc.features]]
     data = enc.data.select(*cols).withColumn("label", F.col("label").cast("double")).checkpoint(eager=True)
     return Encoded(data, enc.features, enc.levels)
@@ -232,11 +245,23 @@ def predict(name: str, enc: Encoded) -> DataFrame:
 
 
 def all_predictions(enc: Encoded) -> DataFrame:
-    out = None
-    for key, label in MODEL_NAMES.items():
-        one = predict(key, enc).select("phone", "split", "label", "prediction").withColumn("model", F.lit(label))
-        out = one if out is None else out.unionByName(one)
-    return out
+    """Predictions of every family, fitted concurrently.
+
+    Each fit is a sequence of small distributed jobs (gradient boosting alone
+    runs its rounds one after another), so the families are submitted from
+    separate threads and Spark interleaves their tasks. Each family's
+    predictions are checkpointed as soon as they are scored, so the union
+    reads materialized rows and a lost executor recomputes nothing upstream.
+    """
+
+    def one(item: tuple[str, str]) -> DataFrame:
+        key, label = item
+        scored = predict(key, enc).select("phone", "split", "label", "prediction")
+        return scored.withColumn("model", F.lit(label)).checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
+        frames = list(pool.map(one, MODEL_NAMES.items()))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
