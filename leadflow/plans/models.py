@@ -134,6 +134,11 @@ def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
     Only the k lowest-phone rows of each distinct pattern can be neighbours
     (the others tie with them at a higher phone), so the work is over
     distinct patterns, never over pairs of customers.
+
+    A pattern held by at least k training rows is settled by those rows
+    alone: they sit at distance 0 and every other pattern at distance >= 1.
+    That covers most patterns with one equi-join; only the rest go through
+    the candidate search.
     """
     data = enc.data.withColumn("pattern", _pattern(enc))
     by_pattern = Window.partitionBy("pattern").orderBy("phone")
@@ -144,7 +149,22 @@ def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
         .select("pattern", F.col("phone").alias("n_phone"), F.col("label").alias("n_label"))
         .withColumn("n_ny", _non_null(F.col("pattern")))
     )
-    queries = data.select(F.col("pattern").alias("q")).distinct().withColumn("nq", _non_null(F.col("q")))
+
+    def vote(votes: str, n: str) -> F.Column:
+        return F.when(2 * F.col(votes) > F.col(n), 1.0).otherwise(0.0).alias("prediction")
+
+    settled = (
+        reps.groupBy(F.col("pattern").alias("q"))
+        .agg(F.sum("n_label").alias("_votes"), F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") >= k)
+        .select("q", vote("_votes", "_n"))
+    )
+    queries = (
+        data.select(F.col("pattern").alias("q"))
+        .distinct()
+        .join(settled.select("q"), "q", "left_anti")
+        .withColumn("nq", _non_null(F.col("q")))
+    )
 
     rep_tokens = reps.select("n_phone", "n_label", "n_ny", F.posexplode("pattern").alias("pos", "lvl")).where("lvl >= 0")
     q_tokens = queries.select("q", "nq", F.posexplode("q").alias("pos", "lvl")).where("lvl >= 0")
@@ -172,7 +192,8 @@ def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
         .where(F.col("_r") <= k)
         .groupBy("q")
         .agg(F.sum("n_label").alias("_votes"), F.count(F.lit(1)).alias("_n"))
-        .select("q", F.when(2 * F.col("_votes") > F.col("_n"), 1.0).otherwise(0.0).alias("prediction"))
+        .select("q", vote("_votes", "_n"))
+        .unionByName(settled)
     )
     return data.join(nearest, data["pattern"] == nearest["q"], "left")
 

@@ -50,16 +50,40 @@ def test_split_share_and_stability(spark, encoded):
     assert 0.22 < share < 0.38
 
 
-def test_knn_matches_brute_force(spark, encoded):
-    rows = encoded.data.select("phone", "split", "label", vector_to_array("features").alias("x")).collect()
+def brute_force_knn(enc, k=3):
+    rows = enc.data.select("phone", "split", "label", vector_to_array("features").alias("x")).collect()
     train = [(r.phone, r.label, np.array(r.x)) for r in rows if r.split == "train"]
     want = {}
     for r in rows:
         x = np.array(r.x)
-        ranked = sorted(train, key=lambda t: (float(((t[2] - x) ** 2).sum()), t[0]))[:3]
+        ranked = sorted(train, key=lambda t: (float(((t[2] - x) ** 2).sum()), t[0]))[:k]
         want[r.phone] = int(sum(t[1] for t in ranked) * 2 > len(ranked))
+    return want
+
+
+def test_knn_matches_brute_force(spark, encoded):
     got = {r.phone: r.prediction for r in M._out(M.knn_predict(encoded, 3)).collect()}
-    assert got == want
+    assert got == brute_force_knn(encoded)
+
+
+def test_knn_matches_brute_force_on_crowded_patterns(spark):
+    """Made-up customers over two levels per feature, so most patterns hold
+    many training rows, plus a few rows of all-null and one-off patterns."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(500):
+        pick = [rng.choice(["a", "b"]) for _ in range(6)]
+        bought = D.BOUGHT if rng.random() < (0.7 if pick[0] == "a" else 0.2) else D.NOT_BOUGHT
+        rows.append((f"09{i:08d}", *pick, bought))
+    for i in range(500, 512):
+        pick = [rng.choice(["a", "b", None]) for _ in range(6)]
+        rows.append((f"09{i:08d}", *pick, rng.choice([D.BOUGHT, D.NOT_BOUGHT])))
+    rows.append(("0900000999", None, None, None, None, None, None, D.NOT_BOUGHT))
+    cust = spark.createDataFrame(rows, "phone string, variation string, salary_band string, channel string, city string, venue string, weekday string, bought string")
+    enc = Fe.encode(cust)
+    enc = Fe.Encoded(enc.data.withColumn("label", F.col("label").cast("double")), enc.features, enc.levels)
+    got = {r.phone: r.prediction for r in M._out(M.knn_predict(enc, 3)).collect()}
+    assert got == brute_force_knn(enc)
 
 
 def test_standardize_uses_train_population_stats(spark, encoded):
