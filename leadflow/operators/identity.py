@@ -4,9 +4,10 @@ normalized email or phone, transitively (connected components).
 The graph is bipartite, records on one side and normalized keys on the
 other. Each round every key takes the smallest label of its records and
 every record the smallest label of its keys (min-label propagation), until
-no label changes. Each round is two map-side combined aggregates and two
-joins; lineage is cut every round with ``checkpoint``. A key shared by a
-huge number of records is one aggregate group, combined before the shuffle.
+no label changes. Each round is two map-side combined aggregates and three
+joins; the round's checkpoint also records whether any label moved, so the
+convergence test reads that checkpoint with no further join. A key shared by
+a huge number of records is one aggregate group, combined before the shuffle.
 """
 
 from __future__ import annotations
@@ -29,11 +30,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
         new = (
             labels.join(via_keys, "node", "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"))
+            .select(
+                "node",
+                F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
+                F.coalesce(F.col("nlabel") < F.col("label"), F.lit(False)).alias("_moved"),
+            )
             .checkpoint(eager=True)
         )
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
+        changed = new.where(F.col("_moved")).limit(1).count()
+        labels = new.select("node", "label")
         if changed == 0:
             return labels.withColumnRenamed("label", "cluster")
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
