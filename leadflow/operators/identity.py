@@ -4,10 +4,19 @@ normalized email or phone, transitively (connected components).
 The graph is bipartite, records on one side and normalized keys on the
 other. Each round every key takes the smallest label of its records and
 every record the smallest label of its keys (min-label propagation), until
-no label changes. Each round is two map-side combined aggregates and three
-joins; the round's checkpoint also records whether any label moved, so the
-convergence test reads that checkpoint with no further join. A key shared by
-a huge number of records is one aggregate group, combined before the shuffle.
+no label changes, with pointer jumping: after the step every record also
+takes the previous round's label of its new label. Labels always name a
+record of the same component and never grow, so the fixpoint is still the
+smallest record of each component, reached in about log(diameter) rounds
+instead of diameter rounds on long chains.
+
+Each round is two map-side combined aggregates, four joins (the jump reads
+the previous round's checkpointed labels) and one checkpoint, which also
+records whether any label moved, so the convergence test reads it with no
+further join. A key shared by a huge number of records is
+one aggregate group, combined before the shuffle; the jump joins records to
+their label, a hot key for a big component, which adaptive execution splits
+as a skewed join.
 """
 
 from __future__ import annotations
@@ -28,15 +37,16 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         key_label = edges.join(labels, "node").groupBy("key").agg(F.min("label").alias("klabel"))
         via_keys = edges.join(key_label, "key").groupBy("node").agg(F.min("klabel").alias("nlabel"))
-        new = (
-            labels.join(via_keys, "node", "left")
-            .select(
-                "node",
-                F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("nlabel") < F.col("label"), F.lit(False)).alias("_moved"),
-            )
-            .checkpoint(eager=True)
+        step = labels.join(via_keys, "node", "left").select(
+            "node", "label", F.least(F.col("label"), F.coalesce(F.col("nlabel"), F.col("label"))).alias("stepped")
+        )
+        parent = labels.select(F.col("node").alias("_parent"), F.col("label").alias("_grand"))
+        jumped = step.join(parent, step["stepped"] == parent["_parent"], "left").select(
+            "node", "label", F.least(F.col("stepped"), F.coalesce(F.col("_grand"), F.col("stepped"))).alias("new_label")
         )
+        new = jumped.select(
+            "node", F.col("new_label").alias("label"), (F.col("new_label") < F.col("label")).alias("_moved")
+        ).checkpoint(eager=True)
         changed = new.where(F.col("_moved")).limit(1).count()
         labels = new.select("node", "label")
         if changed == 0:

@@ -3,6 +3,7 @@ a restarted hit stream, and identity clusters against union-find."""
 
 import datetime as dt
 import os
+import random
 import tempfile
 
 from pyspark.sql import functions as F
@@ -87,3 +88,35 @@ def test_connected_components_union_find(spark):
     n = spark.createDataFrame(nodes, "node long")
     got = {r.node: r.cluster for r in connected_components(e, n).collect()}
     assert got == {1: 1, 2: 1, 3: 1, 5: 1, 6: 1, 4: 4, 7: 7, 8: 8}
+
+
+def union_find(n_nodes, edges):
+    parent = list(range(n_nodes))
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    first = {}
+    for node, key in edges:
+        if key in first:
+            a, b = find(node), find(first[key])
+            parent[max(a, b)] = min(a, b)
+        else:
+            first[key] = node
+    return {i: find(i) for i in range(n_nodes)}
+
+
+def test_connected_components_long_chain_and_random_graph(spark):
+    # A chain whose smallest node sits at the far end, plus a random graph
+    # with a hot key shared by many nodes; both checked against union-find.
+    chain = [(i, f"c{i}") for i in range(199)] + [(i + 1, f"c{i}") for i in range(199)]
+    rng = random.Random(5)
+    rand = [(200 + rng.randrange(300), f"r{rng.randrange(250)}") for _ in range(400)] + [(200 + i, "hot") for i in range(0, 300, 3)]
+    edges = [(199 - n if n < 200 else n, k) for n, k in chain] + rand
+    e = spark.createDataFrame(edges, "node long, key string")
+    n = spark.createDataFrame([(i,) for i in range(520)], "node long")
+    got = {r.node: r.cluster for r in connected_components(e, n, max_rounds=30).collect()}
+    assert got == union_find(520, edges)
