@@ -8,10 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from leadflow.operators.identity import connected_components
+from leadflow.operators.identity import connected_components, lead_identity_clusters, record_keys
 from leadflow.sources.exports import read_csv, write_csv
 from leadflow.sources.landing import HitMerger, SheetLoader
 from leadflow.sources.schemas import PAGE_HITS
+from leadflow.sources.tables import read_table
 from leadflow.streaming import hits as S
 
 from helpers import bag
@@ -91,7 +92,11 @@ def test_connected_components_union_find(spark):
 
 
 def union_find(n_nodes, edges):
-    parent = list(range(n_nodes))
+    return union_find_over(list(range(n_nodes)), edges)
+
+
+def union_find_over(nodes, edges):
+    parent = {n: n for n in nodes}
 
     def find(x):
         while parent[x] != x:
@@ -106,7 +111,7 @@ def union_find(n_nodes, edges):
             parent[max(a, b)] = min(a, b)
         else:
             first[key] = node
-    return {i: find(i) for i in range(n_nodes)}
+    return {n: find(n) for n in nodes}
 
 
 def test_connected_components_long_chain_and_random_graph(spark):
@@ -120,3 +125,10 @@ def test_connected_components_long_chain_and_random_graph(spark):
     n = spark.createDataFrame([(i,) for i in range(520)], "node long")
     got = {r.node: r.cluster for r in connected_components(e, n, max_rounds=30).collect()}
     assert got == union_find(520, edges)
+
+
+def test_lead_identity_clusters_match_union_find(spark, odd_dir):
+    nodes, edges = record_keys(read_table(spark, odd_dir, "registrations"), read_table(spark, odd_dir, "enrollments"))
+    want = union_find_over(sorted(tuple(r.node) for r in nodes.collect()), [(tuple(r.node), r.key) for r in edges.collect()])
+    got = {(r.source, r.row_id): (r.cluster_source, r.cluster_row_id) for r in lead_identity_clusters(spark, odd_dir).collect()}
+    assert got == want
