@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import normalized_email, normalized_phone
-from leadflow.plans.models import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
 

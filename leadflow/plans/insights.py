@@ -15,9 +15,9 @@ from leadflow.functions.columns import half_up_pct
 from leadflow.plans import domain as D
 from leadflow.plans.customers import customers, load_profiles
 from leadflow.plans.features import split_expr
-from leadflow.plans.models import SEED, _out, _train, ensure_checkpoint_dir, prepared
+from leadflow.plans.models import SEED, _out, _train, prepared
 from leadflow.plans.web import browse_features, load_hits
-from leadflow.session import fresh_dir
+from leadflow.session import ensure_checkpoint_dir, fresh_dir
 
 
 def _tree_nodes(spark: SparkSession, model) -> dict[int, dict]:

@@ -35,7 +35,7 @@ from pyspark.sql.functions import pandas_udf
 from leadflow.functions.columns import half_up_pct
 from leadflow.plans.customers import customers
 from leadflow.plans.features import Encoded, encode
-from leadflow.session import work_dir
+from leadflow.session import ensure_checkpoint_dir
 
 # Functions of this module run inside Python workers; ship them with the task
 # instead of requiring the package to be installed on every executor.
@@ -54,12 +54,6 @@ MODEL_NAMES = {
 }
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
-
-
 def prepared(spark: SparkSession, base: str) -> Encoded:
     """Encoded customers with lineage cut by checkpoints in the shared
     checkpoint folder, so every model reads the same materialized rows.

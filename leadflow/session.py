@@ -28,3 +28,10 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder below the work dir for one run of one job."""
     return f"{work_dir(spark)}/{purpose}/{uuid.uuid4().hex}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Let ``checkpoint()`` write below the work dir where no folder is set."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
