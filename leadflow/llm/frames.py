@@ -36,3 +36,24 @@ def without(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> Dat
     materialized). Columns stay as they are."""
     marked = packed(docs).withColumn("key", row_key(F.col("doc")[id_col], F.col("doc")[text_col]))
     return marked.join(broadcast_if_small(keys), "key", "left_anti").select("doc.*")
+
+
+def labelled_sample(
+    docs: DataFrame, labels: DataFrame, label_col: str, rows: int, chars: int, id_col: str = "doc_id", text_col: str = "text"
+) -> list[tuple[str, int]]:
+    """(text, label) of at most ``rows`` labelled documents, for fitting a
+    model on Spark's driver.
+
+    The ids are chosen by hash from all labels, so reruns agree. Texts longer
+    than ``chars`` characters aren't fitted on, which bounds the sample to
+    ``rows * chars`` characters. Labels other than 0 and 1 are ignored.
+    """
+    chosen = (
+        labels.where(F.col(label_col).isin(0, 1))
+        .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
+        .orderBy(F.xxhash64("_id"), "_id", "_label")
+        .limit(rows)
+    )
+    short = docs.where(F.length(text_col) <= chars).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
+    found = short.join(F.broadcast(chosen), "_id").orderBy(F.xxhash64("_id"), "_id", "_text").limit(rows)
+    return [(r["_text"], r["_label"]) for r in found.select("_text", "_label").collect()]
