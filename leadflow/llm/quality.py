@@ -17,13 +17,14 @@ kinds every document scores 0.5.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadflow.llm import chain
+from leadflow.llm.chain import Chain
 from leadflow.llm.frames import labelled_sample
 from leadflow.sources.tables import read_table
 
@@ -69,83 +70,36 @@ def document(text: str | None) -> tuple[np.ndarray, np.ndarray]:
     return np.hstack([own, before, after, np.ones((len(own), 1))]), np.array([len(x) + 1.0 for x in lines])
 
 
-@dataclass(frozen=True)
-class Chain:
-    """Log-odds weights of a line being good, and of its label (bad, good)
-    following the one before."""
-
-    weights: np.ndarray
-    steps: np.ndarray
-
-    def __call__(self, emissions: list[np.ndarray], counts_as: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-        """Per document the probability of each line being good, and the
-        expected number of each step, a document counting as ``counts_as``.
-
-        All documents advance together, line by line; they are sorted by
-        length, so that those which have ended drop off the end."""
-        order = sorted(range(len(emissions)), key=lambda i: -len(emissions[i]))
-        lengths = np.array([len(emissions[i]) for i in order])
-        starts = np.r_[0, np.cumsum([np.count_nonzero(lengths > t) for t in range(lengths[0])])] if len(order) else [0]
-        odds = np.empty(starts[-1])  # all first lines, then all second lines, and so on
-        for k, i in enumerate(order):
-            odds[starts[: len(emissions[i])] + k] = emissions[i]
-        local = np.stack([np.zeros_like(odds), odds], axis=1)
-        ahead, back = local.copy(), np.zeros_like(local)
-        for t in range(1, len(starts) - 1):
-            a, b, c = starts[t - 1], starts[t], starts[t + 1]
-            ahead[b:c] += np.logaddexp.reduce(ahead[a : a + c - b, :, None] + self.steps, axis=1)
-        expected, counts_as = np.zeros((2, 2)), counts_as[order]
-        for t in range(len(starts) - 2, 0, -1):
-            a, b, c = starts[t - 1], starts[t], starts[t + 1]
-            onward = (local[b:c] + back[b:c])[:, None, :] + self.steps
-            back[a : a + c - b] = np.logaddexp.reduce(onward, axis=2)
-            pairs = ahead[a : a + c - b, :, None] + onward
-            odds_of_step = np.exp(pairs - np.logaddexp.reduce(pairs, axis=(1, 2), keepdims=True))
-            expected += np.tensordot(counts_as[: c - b], odds_of_step, axes=1)
-        both = ahead + back
-        good = 1 / (1 + np.exp(np.clip(both[:, 0] - both[:, 1], -500, 500)))
-        found: list[np.ndarray] = [np.empty(0)] * len(order)
-        for k, i in enumerate(order):
-            found[i] = good[starts[: len(emissions[i])] + k]
-        return found, expected
-
-
-def fit(sample: list[tuple[str, int]], rounds: int = 150, rate: float = 0.1, ridge: float = 1e-3) -> Chain:
-    """Maximum likelihood by gradient steps with adaptive rates (Adam). Good
-    and bad documents count the same in all, however many there are of each,
-    and so does each document of a kind, however many lines it has."""
-    width = 3 * len(FEATURES) + 1
-    if len({label for _, label in sample}) < 2:
-        return Chain(np.zeros(width), np.zeros((2, 2)))
+def fit(sample: list[tuple[str, int]]) -> Chain | None:
+    """A chain that has learned from labelled texts; None if they are all of
+    one kind. Good and bad documents count the same in all, however many there
+    are of each, and so does each document of a kind, however long it is."""
+    labels = np.array([label for _, label in sample], dtype=np.int64)
+    if len(set(labels)) < 2:
+        return None
     docs = [document(text)[0] for text, _ in sample]
-    labels, lines = np.array([label for _, label in sample]), np.array([len(d) for d in docs])
-    counts_as = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum()) / lines
-    rows, owner, ends = np.vstack(docs), np.repeat(np.arange(len(docs)), lines), np.cumsum(lines)[:-1]
-    seen = np.diag([(counts_as * (lines - 1))[labels == y].sum() for y in (0, 1)])
-    both = np.zeros(width + 4)
-    mean, square = both.copy(), both.copy()
-    for k in range(1, rounds + 1):
-        good, expected = Chain(both[:width], both[width:].reshape(2, 2))(np.split(rows @ both[:width], ends), counts_as)
-        of_lines = rows.T @ ((np.concatenate(good) - labels[owner]) * counts_as[owner])
-        slope = np.r_[of_lines, (expected - seen).ravel()] + ridge * both
-        mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
-        both = both - rate * (mean / (1 - 0.9**k)) / (np.sqrt(square / (1 - 0.99**k)) + 1e-9)
-    return Chain(both[:width], both[width:].reshape(2, 2))
-
-
-def qualities(texts: Iterable[str | None], chain: Chain) -> np.ndarray:
+    lines = [len(d) for d in docs]
+    counts_as = 0.5 / np.bincount(labels)[labels] / lines
+    return chain.fit(np.vstack(docs), lines, np.repeat(labels, lines), counts_as, kinds=2)
+
+
+def qualities(texts: Iterable[str | None], fitted: Chain | None) -> np.ndarray:
     """The length-weighted share of good lines of each text."""
     docs = [document(t) for t in texts]
-    good, _ = chain([rows @ chain.weights for rows, _ in docs], np.ones(len(docs)))
-    return np.array([np.average(g, weights=size) for g, (_, size) in zip(good, docs)])
+    if fitted is None or not docs:
+        return np.full(len(docs), 0.5)
+    lines = [len(rows) for rows, _ in docs]
+    good = fitted.marginals(np.vstack([rows for rows, _ in docs]), lines)[0][:, 1]
+    sizes, starts = np.concatenate([size for _, size in docs]), np.cumsum(lines) - lines
+    return np.clip(np.add.reduceat(good * sizes, starts) / np.add.reduceat(sizes, starts), 0, 1)
 
 
-def quality(text: Column, chain: Chain) -> Column:
+def quality(text: Column, fitted: Chain | None) -> Column:
     """The quality of ``text``, from 0 to 1."""
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        return pd.Series(qualities(texts, chain))
+        return pd.Series(qualities(texts, fitted))
 
     return score(text)
 
