@@ -67,36 +67,34 @@ def fingerprint_column(text: Column, shingle_words: int) -> Column:
     return simhash(text)
 
 
+def as_long(mask: int) -> Column:
+    """An unsigned 64-bit mask as a signed literal."""
+    return F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
+
+
+def block_anchors(value: Column, block: int, low: int, length: int) -> Column:
+    """Array of (block, anchor): the anchors within two bits of the ``length``
+    bits of ``value`` from bit ``low`` on."""
+    bit = lambda place: 1 << (low + place - 1)
+    checks = length.bit_length()
+    # The syndrome names the bit to flip to reach the nearest anchor; 0 at an anchor.
+    parities = [sum(bit(p) for p in range(1, length + 1) if p >> k & 1) for k in range(checks)]
+    syndrome = sum(((F.bit_count(value.bitwiseAND(as_long(m))) % 2) * F.lit(1 << k) for k, m in enumerate(parities)), F.lit(0))
+    flips = [[0]] + [[bit(s)] + [bit(p) | bit(p ^ s) for p in range(1, length + 1) if p < p ^ s] for s in range(1, length + 1)]
+    table = F.array(*[F.array(*map(as_long, masks)) for masks in flips])
+    own = value.bitwiseAND(as_long(sum(bit(p) for p in range(1, length + 1))))
+    return F.transform(
+        F.element_at(table, syndrome.cast("int") + 1),
+        lambda mask: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(mask).alias("anchor")),
+    )
+
+
 def anchors(value: Column, max_bits: int) -> Column:
     """Array of (block, anchor): every anchor whose reach covers ``value``."""
     blocks = max_bits // 2 + 1
-    checks = (64 // blocks + 1).bit_length() - 1  # the largest perfect code that fits has 2^checks - 1 bits
-    length = (1 << checks) - 1
-    found = []
-    for block in range(blocks):
-        low = block * (64 // blocks)
-        bit = lambda place, low=low: 1 << (low + place - 1)
-        as_long = lambda mask: F.lit(mask - (1 << 64) if mask >> 63 else mask).cast("long")
-        # The syndrome names the bit to flip to reach the nearest anchor; 0 at an anchor.
-        syndrome = sum(
-            (
-                (F.bit_count(value.bitwiseAND(as_long(sum(bit(p) for p in range(1, length + 1) if p >> k & 1)))) % 2)
-                * F.lit(1 << k)
-                for k in range(checks)
-            ),
-            F.lit(0),
-        )
-        flips = [[0]] + [
-            [bit(s)] + [bit(p) | bit(p ^ s) for p in range(1, length + 1) if p < p ^ s] for s in range(1, length + 1)
-        ]
-        table = F.array(*[F.array(*[as_long(m) for m in masks]) for masks in flips])
-        own = value.bitwiseAND(as_long(sum(bit(p) for p in range(1, length + 1))))
-        reach = F.transform(
-            F.element_at(table, syndrome.cast("int") + 1),
-            lambda mask, own=own, block=block: F.struct(F.lit(block).alias("block"), own.bitwiseXOR(mask).alias("anchor")),
-        )
-        found.append(reach)
-    return F.concat(*found)
+    width = 64 // blocks
+    length = (1 << (width + 1).bit_length() - 1) - 1  # the longest perfect code that fits
+    return F.concat(*[block_anchors(value, b, b * width, length) for b in range(blocks)])
 
 
 def bucket_links(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
