@@ -72,4 +72,5 @@ def normalized_phone(c: str | Column) -> Column:
 
 def phone_from_user_id(c: str | Column) -> Column:
     """A visitor number is the 8 digits after the mobile prefix 09."""
-    return F.concat(F.lit("09"), F.lpad(_col(c).cast("string"), 8, "0"))
+    digits = _col(c).cast("string")
+    return F.concat(F.lit("09"), F.when(F.length(digits) < 8, F.lpad(digits, 8, "0")).otherwise(digits))

@@ -38,6 +38,7 @@ def with_neighbours(
     user: str = "user_id",
     ts: str = "ts",
     tie: str = "event_id",
+    raw: DataFrame | None = None,
 ) -> DataFrame:
     """Add, per hit, the micros of the visitor's previous and next hit when
     that hit lies within one gap (``_prev_us`` / ``_next_us``, else null),
@@ -46,28 +47,21 @@ def with_neighbours(
     Hits of a visitor, ordered by (ts, tie), share a session while each gap to
     the previous hit is at most ``gap_seconds``.
 
-    Plan: one shuffle puts each (visitor, bucket) in one task, where a single
-    window pass gives in-bucket neighbours and in-bucket session starts. A
-    per-bucket summary (first and last hit, last in-bucket start) is
-    aggregated on that same partitioning, resolved across buckets on its own
-    (it is far smaller than the hits), and joined back by (visitor, bucket).
+    A bucket is one gap wide, so no session starts inside one after its first
+    hit. All that other buckets need to know is a bucket's first and last time.
+    Redeliveries can't change these, so they are taken from ``raw``, the hits
+    before de-duplication, if given, and hits are de-duplicated once.
     """
     gap_us = gap_seconds * MICROS
-    h = hits.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp"))).withColumn(
-        "_b", F.floor(F.col("_us") / F.lit(gap_us)).cast("long")
-    )
+
+    def bucketed(df: DataFrame) -> DataFrame:
+        us = df.withColumn("_us", F.unix_micros(F.col(ts).cast("timestamp")))
+        return us.withColumn("_b", F.floor(F.col("_us") / F.lit(gap_us)).cast("long"))
+
     w = Window.partitionBy(user, "_b").orderBy("_us", tie)
-    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    lag = F.lag("_us").over(w)
-    h = h.withColumns({"_lag": lag, "_lead": F.lead("_us").over(w)})
-    h = h.withColumn("_inner_start", F.when(F.col("_us") - F.col("_lag") > gap_us, F.col("_us")))
-    h = h.withColumn("_run_start", F.last("_inner_start", ignorenulls=True).over(running))
-
-    buckets = h.groupBy(user, "_b").agg(
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        F.max("_inner_start").alias("_last_inner_start"),
-    )
+    h = bucketed(hits).withColumns({"_lag": F.lag("_us").over(w), "_lead": F.lead("_us").over(w)})
+    every = bucketed(hits if raw is None else raw.where(F.col(user).isNotNull()))
+    buckets = every.groupBy(user, "_b").agg(F.min("_us").alias("_first_us"), F.max("_us").alias("_last_us"))
     by_user = Window.partitionBy(user).orderBy("_b")
     prev_b = F.lag("_b").over(by_user)
     buckets = buckets.withColumns(
@@ -78,8 +72,7 @@ def with_neighbours(
     )
     opens = F.col("_prev_last").isNull() | (F.col("_first_us") - F.col("_prev_last") > gap_us)
     buckets = buckets.withColumn("_first_start", F.when(opens, F.col("_first_us")))
-    buckets = buckets.withColumn("_bucket_last_start", F.coalesce(F.col("_last_inner_start"), F.col("_first_start")))
-    carried = F.last("_bucket_last_start", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
+    carried = F.last("_first_start", ignorenulls=True).over(by_user.rowsBetween(Window.unboundedPreceding, -1))
     buckets = buckets.select(
         F.col(user).alias("_u"),
         F.col("_b").alias("_bb"),
@@ -95,7 +88,7 @@ def with_neighbours(
         {
             "_prev_us": F.when(F.col("_us") - prev_us <= gap_us, prev_us),
             "_next_us": F.when(next_us - F.col("_us") <= gap_us, next_us),
-            "_start_us": F.coalesce(F.col("_run_start"), F.col("_entry_start")),
+            "_start_us": F.col("_entry_start"),
         }
     )
     return h.select(*hits.columns, "_us", "_prev_us", "_next_us", "_start_us")

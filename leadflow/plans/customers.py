@@ -67,24 +67,45 @@ def bought_expr() -> F.Column:
     return F.when(F.col("refunded") == D.NO, D.BOUGHT).otherwise(D.NOT_BOUGHT)
 
 
-def customer_table(regs_raw: DataFrame, enrs_raw: DataFrame) -> DataFrame:
-    joined = join_customers(R.clean_registrations(regs_raw), clean_enrollments(enrs_raw))
+def labelled_customers(regs: DataFrame, enrs: DataFrame) -> DataFrame:
+    """Cleaned registrations and enrollments as customers with their label."""
+    joined = join_customers(regs, enrs)
     filled = clean.canonicalize(fill_defaults(joined), {"course_plan": D.PLAN_ALIASES})
     return filled.withColumn("bought", bought_expr()).select(*CUSTOMER_COLUMNS)
 
 
+def customer_table(regs_raw: DataFrame, enrs_raw: DataFrame) -> DataFrame:
+    return labelled_customers(R.clean_registrations(regs_raw), clean_enrollments(enrs_raw))
+
+
 def customers(spark: SparkSession, base: str) -> DataFrame:
     return customer_table(R.load(spark, base), load_enrollments(spark, base))
 
 
 # --- registered queries -----------------------------------------------------
 
-def clean_enrollments_query(spark: SparkSession, base: str) -> DataFrame:
-    return clean_enrollments(load_enrollments(spark, base))
-
-
-def build_customer_table(spark: SparkSession, base: str) -> DataFrame:
-    return customers(spark, base)
+def union_contact_records(spark: SparkSession, base: str) -> DataFrame:
+    """All contact records: registrations, then enrollments, row by row."""
+    regs = R.load(spark, base).withColumn("input_idx", F.lit(0))
+    enrs = load_enrollments(spark, base).withColumnRenamed("contact_phone", "phone").withColumn("input_idx", F.lit(1))
+    both = regs.unionByName(enrs, allowMissingColumns=True)
+    return both.select("input_idx", *[c for c in both.columns if c != "input_idx"])
+
+
+def channel_conversion_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """Registrants, attendees, buyers and refunds of each acquisition channel."""
+    regs = R.registrants(R.load(spark, base)).select("channel", "phone", "attended")
+    enrs = clean_enrollments(load_enrollments(spark, base)).select(F.col("phone").alias("_phone"), "refunded")
+    counts = regs.join(enrs, F.col("phone").eqNullSafe(F.col("_phone")), "left").groupBy("channel").agg(
+        F.count(F.lit(1)).alias("n_registered"), F.count_if(R.attended()).alias("n_attended"),
+        F.count_if(F.col("refunded") == D.NO).alias("n_bought"), F.count_if(F.col("refunded") == D.YES).alias("n_refunded"),
+        F.count("refunded").alias("_known"),
+    )
+    return counts.withColumns({
+        "attendance_pct": half_up_pct("n_attended", "n_registered"),
+        "purchase_pct": half_up_pct("n_bought", "n_attended"),
+        "refund_pct": half_up_pct("n_refunded", "_known"),
+    }).drop("_known")
 
 
 def fill_customer_defaults(spark: SparkSession, base: str) -> DataFrame:

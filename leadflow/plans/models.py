@@ -35,6 +35,7 @@ from pyspark.sql.functions import pandas_udf
 from leadflow.functions.columns import half_up_pct
 from leadflow.plans.customers import customers
 from leadflow.plans.features import Encoded, encode
+from leadflow.sources.tables import read_table
 from leadflow.session import ensure_checkpoint_dir
 
 # Functions of this module run inside Python workers; ship them with the task
@@ -53,20 +54,25 @@ MODEL_NAMES = {
     "naive_bayes": "Naive Bayes",
 }
 
+#: Input rows for each partition of the training table.
+ROWS_PER_PART = 100_000
+
 
 def prepared(spark: SparkSession, base: str) -> Encoded:
     """Encoded customers with lineage cut by checkpoints in the shared
     checkpoint folder, so every model reads the same materialized rows.
 
-    The customer table is built once, hash-partitioned by phone over the
-    cluster's default parallelism and sorted within partitions: model fits
+    The customer table is built once, hash-partitioned by phone into as many
+    parts as its inputs' rows call for, whatever the cluster, and sorted within
+    partitions: model fits
     are many small passes over it, and a fixed partitioning and row order
     keep per-partition sampling (random forest bootstraps) reproducible.
     The level vocabulary is fitted on that checkpoint, and the encoding is
     checkpointed again, so no fit re-runs the cleaning pipeline.
     """
     ensure_checkpoint_dir(spark)
-    n_parts = max(1, spark.sparkContext.defaultParallelism)
+    rows = sum(read_table(spark, base, table).count() for table in ("registrations", "enrollments"))
+    n_parts = 8 + rows // ROWS_PER_PART
     cust = customers(spark, base).repartition(n_parts, "phone").sortWithinPartitions("phone").checkpoint(eager=True)
     enc = encode(cust)
     cols = ["phone", "split", "label", "features", *[f"{f}_idx" for f in enc.features]]

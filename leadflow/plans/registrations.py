@@ -77,20 +77,6 @@ def clean_registrations(raw: DataFrame) -> DataFrame:
     return clean_full(raw).select(*CLEAN_COLUMNS)
 
 
-def stage_counts(raw: DataFrame) -> DataFrame:
-    """Row counts after exclusion and after each de-duplication step."""
-    s1 = exclude_cancelled(raw)
-    s2 = dedup.dedup_exact(s1, "row_id", D.SHEET_COLUMNS)
-    s3 = dedup.keep_first(s2, ["email"])
-    s4 = dedup.keep_first(s3, ["phone"])
-    stages = [("raw", raw), ("excluded_cancelled", s1), ("dedup_exact", s2), ("dedup_email", s3), ("dedup_phone", s4)]
-    out = None
-    for i, (name, df) in enumerate(stages):
-        one = df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(i).alias("step"), F.lit(name).alias("stage"), "n_rows")
-        out = one if out is None else out.unionByName(one)
-    return out
-
-
 # --- registered queries -----------------------------------------------------
 
 def filter_excluded_sessions(spark: SparkSession, base: str) -> DataFrame:
@@ -159,10 +145,6 @@ def excluded_session_count(spark: SparkSession, base: str) -> DataFrame:
     return clean.count_containing(load(spark, base), "session_raw", D.CANCELLED_SESSION)
 
 
-def clean_registrations_query(spark: SparkSession, base: str) -> DataFrame:
-    return clean_registrations(load(spark, base))
-
-
 def attended() -> F.Column:
     return F.col("attended") == D.YES
 

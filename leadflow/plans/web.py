@@ -23,7 +23,7 @@ def is_product() -> F.Column:
 
 
 def enriched_hits(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
-    return H.with_neighbours(H.identified(hits), gap_seconds)
+    return H.with_neighbours(H.identified(hits), gap_seconds, raw=hits)
 
 
 def product_page_reach(spark: SparkSession, base: str) -> DataFrame:
@@ -98,13 +98,13 @@ def approx_duration_quantiles(spark: SparkSession, base: str, accuracy: int = 10
 def top_visitors(hits: DataFrame, share: float = 0.01) -> DataFrame:
     """Visitors with at least ``share`` of all identified, de-duplicated hits.
 
-    Counts are exact per visitor (a map-side combined aggregate); the total
-    is a single number fetched once.
+    Counts are exact per visitor (a map-side combined aggregate); the total is
+    one row, joined to them.
     """
     h = H.identified(hits)
     counts = h.groupBy("user_id").agg(F.count(F.lit(1)).alias("hits_est"))
-    total = counts.agg(F.sum("hits_est")).first()[0] or 0
-    return counts.where(F.col("hits_est") >= F.lit(share * total))
+    total = counts.agg(F.sum("hits_est").alias("_total"))
+    return counts.join(F.broadcast(total), F.col("hits_est") >= F.lit(share) * F.col("_total")).drop("_total")
 
 
 def approx_top_visitors(spark: SparkSession, base: str) -> DataFrame:

@@ -1,2 +1,2 @@
-"""Readers and writers: typed table ingest, CSV stage export, workbooks,
+"""Readers and writers: typed table ingest, CSV stage export,
 and incremental (exactly-once) landing of arriving batches."""

@@ -1,34 +1,33 @@
 """Streaming page-hit jobs: exactly-once de-duplication, daily product-page
-reach and browsing sessions, all restartable from their checkpoints.
-
-Hits arrive in ``received_at`` order; a redelivery is an identical copy, so
-it carries the original's ``received_at``. De-duplication therefore keeps
-state only for a bounded arrival window (the watermark on ``received_at``),
-and a copy older than the watermark is dropped as late, never emitted twice.
-
-Reach and sessions must also absorb hits up to days late on ``ts``. They
-merge each micro-batch into keyed tables in ``foreachBatch``: the batch's
-rows land in partitions named by batch id (rewritten whole on a rerun, so a
-replayed batch after a restart changes nothing), and only the days or
-visitor buckets the batch touched are recomputed.
+reach and browsing sessions.
+
+No event is dropped for being late, in whatever order files arrive. Each
+micro-batch is merged into keyed tables in ``foreachBatch``: its rows land in
+partitions named by batch id (rewritten whole on a rerun, so a replayed batch
+changes nothing), and only the arrival days, days or visitor buckets that it
+touched are compared or recomputed.
+
+Each job keeps its tables and its progress below ``root``. Started again with
+the same ``root`` it goes on where it stopped; without one it begins anew.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import epoch_day, half_up_pct
 from leadflow.operators import hits as H
 from leadflow.session import fresh_dir
+from leadflow.sources.landing import HitMerger, overwrite_partitions, read_or_none
 from leadflow.sources.schemas import PAGE_HITS
 
-DEDUP_DELAY = "1 hour"
+#: Files in a micro-batch, and parts into which visitors are stored.
+FILES_PER_BATCH = 1000
 USER_BUCKETS = 64
 
 
-def hit_stream(spark: SparkSession, base: str, files_per_trigger: int = 1) -> DataFrame:
+def hit_stream(spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """The page-hit files of ``base`` as a stream, in file order."""
     return (
         spark.readStream.schema(PAGE_HITS)
@@ -38,32 +37,18 @@ def hit_stream(spark: SparkSession, base: str, files_per_trigger: int = 1) -> Da
     )
 
 
-def dedup_hits(stream: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One row per event_id: state is kept while copies can still arrive."""
-    return stream.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
-
-
 def _run(stream_writer, checkpoint: str) -> None:
     q = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     q.awaitTermination()
 
 
-def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-
-
-def streaming_hit_dedup(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_dir(spark, "stream/hit_dedup")
-    writer = dedup_hits(hit_stream(spark, base)).writeStream.format("parquet").option("path", f"{root}/table")
-    _run(writer, f"{root}/_checkpoint")
-    return spark.read.schema(PAGE_HITS).parquet(f"{root}/table")
+def streaming_hit_dedup(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
+    """Every event once. A redelivery is an identical copy, so only events
+    that arrived on the same day are compared."""
+    root = root or fresh_dir(spark, "stream/hit_dedup")
+    sink = HitMerger(spark, f"{root}/table")
+    _run(hit_stream(spark, base, files).writeStream.foreachBatch(sink.merge), f"{root}/_checkpoint")
+    return sink.table()
 
 
 class DailyReach:
@@ -84,7 +69,7 @@ class DailyReach:
         days = [r.day for r in visits.select("day").distinct().collect()]
         if not days:
             return
-        _overwrite_partitions(visits, self.visits, "day", "batch_id")
+        overwrite_partitions(visits, self.visits, "day", "batch_id")
         stored = self.spark.read.parquet(self.visits).where(F.col("day").isin(days))
         reach = (
             stored.groupBy("day", "user_id")
@@ -92,18 +77,17 @@ class DailyReach:
             .groupBy("day")
             .agg(F.count(F.lit(1)).alias("n_visitors"), F.sum("p").cast("long").alias("n_product_visitors"))
         )
-        _overwrite_partitions(reach.withColumn("reach_pct", half_up_pct("n_product_visitors", "n_visitors")), self.reach, "day")
+        overwrite_partitions(reach.withColumn("reach_pct", half_up_pct("n_product_visitors", "n_visitors")), self.reach, "day")
 
     def table(self) -> DataFrame:
         df = self.spark.read.schema("n_visitors long, n_product_visitors long, reach_pct double, day date").parquet(self.reach)
         return df.select("day", "n_visitors", "n_product_visitors", "reach_pct")
 
 
-def streaming_daily_reach(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_dir(spark, "stream/daily_reach")
+def streaming_daily_reach(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
+    root = root or fresh_dir(spark, "stream/daily_reach")
     sink = DailyReach(spark, root)
-    writer = dedup_hits(hit_stream(spark, base)).writeStream.foreachBatch(sink.merge)
-    _run(writer, f"{root}/_checkpoint")
+    _run(hit_stream(spark, base, files).writeStream.foreachBatch(sink.merge), f"{root}/_checkpoint")
     return sink.table()
 
 
@@ -128,25 +112,24 @@ class SessionTable:
         touched = [r.ubucket for r in rows.select("ubucket").distinct().collect()]
         if not touched:
             return
-        stored = _read_or_none(self.spark, self.hits)
+        stored = read_or_none(self.spark, self.hits)
         if stored is not None:
             seen = stored.where(F.col("ubucket").isin(touched) & (F.col("batch_id") != batch_id)).select("event_id", "ubucket")
             rows = rows.join(seen, ["event_id", "ubucket"], "left_anti")
-        _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.hits, "ubucket", "batch_id")
+        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.hits, "ubucket", "batch_id")
         hits = self.spark.read.parquet(self.hits).where(F.col("ubucket").isin(touched))
         product = F.coalesce(F.col("page_type") == "product", F.lit(False))
         sess = H.sessions(H.with_neighbours(hits.select(*PAGE_HITS.fieldNames(), "ubucket")), product)
         enriched = sess.drop("_duration_us", "_product_us").withColumn("ubucket", self._bucket())
-        _overwrite_partitions(enriched, self.sessions, "ubucket")
+        overwrite_partitions(enriched, self.sessions, "ubucket")
 
     def table(self) -> DataFrame:
         df = self.spark.read.parquet(self.sessions)
         return df.select("user_id", "session_start", "session_end", "n_hits", "n_product_hits", "duration_seconds")
 
 
-def streaming_browse_sessions(spark: SparkSession, base: str) -> DataFrame:
-    root = fresh_dir(spark, "stream/browse_sessions")
+def streaming_browse_sessions(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
+    root = root or fresh_dir(spark, "stream/browse_sessions")
     sink = SessionTable(spark, root)
-    writer = dedup_hits(hit_stream(spark, base)).writeStream.foreachBatch(sink.merge)
-    _run(writer, f"{root}/_checkpoint")
+    _run(hit_stream(spark, base, files).writeStream.foreachBatch(sink.merge), f"{root}/_checkpoint")
     return sink.table()

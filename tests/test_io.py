@@ -13,6 +13,8 @@ from leadflow.sources.exports import read_csv, write_csv
 from leadflow.sources.landing import HitMerger, SheetLoader
 from leadflow.sources.schemas import PAGE_HITS
 from leadflow.sources.tables import read_table
+from leadflow.plans.rebuild import rebuild
+from leadflow.plans.web import browse_sessions, product_page_reach
 from leadflow.streaming import hits as S
 
 from helpers import bag
@@ -59,27 +61,36 @@ def test_hit_merge_idempotent(spark, small_dir):
     assert bag(got.collect()) == bag(hits.distinct().collect())
 
 
-def test_hit_stream_restart(spark, small_dir):
-    hits = spark.read.parquet(f"{small_dir}/page_hits.parquet").orderBy("received_at", "event_id")
-    cut = hits.select(F.percentile_approx(F.unix_micros("received_at"), 0.5, 1000)).first()[0]
-    src = fresh()
-    hits.where(F.unix_micros("received_at") <= cut).coalesce(1).write.parquet(f"{src}/page_hits.parquet/part=1")
+def test_hit_streams_lose_nothing_in_any_file_order(spark, odd_dir):
+    """Files out of order, one for each micro-batch, and a stop halfway."""
+    src, hits = fresh(), spark.read.parquet(f"{odd_dir}/page_hits.parquet").orderBy("received_at", "event_id")
+    parts = hits.repartitionByRange(8, "received_at").withColumn("part", F.spark_partition_id()).persist()
+    jobs = {
+        "dedup": (S.streaming_hit_dedup, lambda folder: spark.read.parquet(f"{folder}/page_hits.parquet").dropDuplicates(["event_id"])),
+        "reach": (S.streaming_daily_reach, lambda folder: product_page_reach(spark, folder)),
+        "sessions": (S.streaming_browse_sessions, lambda folder: browse_sessions(spark, folder)),
+    }
+    roots = {name: fresh() for name in jobs}
+    for arrived in ([5, 0, 7, 2], [6, 1, 3, 4]):
+        for part in arrived:
+            parts.where(F.col("part") == part).drop("part").coalesce(1).write.mode("append").parquet(f"{src}/page_hits.parquet")
+        got = {name: stream(spark, src, root=roots[name], files=1) for name, (stream, _) in jobs.items()}
+    for name, (_, batch) in jobs.items():
+        assert bag(got[name].collect()) == bag(batch(odd_dir).collect()), name
+
+
+def test_stage_counts_are_those_of_the_stored_tables(spark, odd_dir):
     root = fresh()
-    sink = S.SessionTable(spark, root)
-
-    def run():
-        stream = S.dedup_hits(spark.readStream.schema(PAGE_HITS).option("recursiveFileLookup", "true").parquet(f"{src}/page_hits.parquet"))
-        q = stream.writeStream.foreachBatch(sink.merge).option("checkpointLocation", f"{root}/_ck").trigger(availableNow=True).start()
-        q.awaitTermination()
-
-    run()
-    # more files arrive, including redeliveries of the first part; then restart
-    hits.where(F.unix_micros("received_at") > cut).coalesce(1).write.parquet(f"{src}/page_hits.parquet/part=2")
-    run()
-    from leadflow.plans.web import browse_sessions
-
-    want = browse_sessions(spark, small_dir)
-    assert bag(sink.table().collect()) == bag(want.collect())
+    counts = rebuild(read_table(spark, odd_dir, "registrations"), read_table(spark, odd_dir, "enrollments"), root).collect()
+    assert [(r.table_name, r.stage, r.step) for r in counts] == [
+        *[("registrations", s, i + 1) for i, s in enumerate(["raw", "excluded", "exact", "email", "phone"])],
+        *[("enrollments", s, i + 1) for i, s in enumerate(["raw", "exact", "email", "phone"])], ("customers", "joined", 1),
+    ]
+    last = {r.table_name: r.n_rows for r in counts}
+    for table, path in (("registrations", "clean_registrations"), ("enrollments", "clean_enrollments"), ("customers", "customers")):
+        assert last[table] == spark.read.parquet(f"{root}/{path}").count()
+    for before, after in zip(counts, counts[1:]):
+        assert after.n_removed == (before.n_rows - after.n_rows if after.step > 1 else 0)
 
 
 def test_connected_components_union_find(spark):
