@@ -33,7 +33,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.llm.frames import packed
@@ -44,7 +44,7 @@ from leadflow.sources.tables import read_table
 #: Bytes hashed at once.
 BLOCK = 1 << 20
 #: Surroundings compared at once, unless those of one anchor are more.
-COMPARED = 20_000
+COMPARED = 4_000
 BASE = np.uint64(0x9E3779B97F4A7C15)
 #: A random odd number for each byte value.
 BYTE_CODES = np.random.default_rng(42).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
@@ -93,18 +93,24 @@ def anchors(text: np.ndarray, length: int) -> np.ndarray:
     return np.unique(np.concatenate(found), axis=0) if len(found) > 2 else np.concatenate(found)
 
 
-def text_anchors(rows: DataFrame, length: int) -> DataFrame:
-    """(row, at, anchor, around) of every anchor in ``rows`` (row, text)."""
+def text_anchors(rows: DataFrame, length: int, combined: bool = False) -> DataFrame:
+    """(row, at, anchor, around, times) of every anchor in ``rows`` (row,
+    text). With ``combined``, equal surroundings in one batch of texts are one
+    row, at any of their places, counted in ``times``."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [anchors(np.frombuffer(t.encode(), np.uint8), length) for t in batch["text"]]
             table = np.concatenate([np.empty((0, 3), np.int64), *found])
-            out = pd.DataFrame(table, columns=["at", "anchor", "around"])
-            out.insert(0, "row", np.repeat(batch["row"].to_numpy(), [len(f) for f in found]))
-            yield out
+            table = np.column_stack([np.repeat(batch["row"].to_numpy(np.int64), [len(f) for f in found]), table])
+            times = np.ones(len(table), np.int64)
+            if combined:
+                _, first, times = np.unique(table[:, 3], return_index=True, return_counts=True)
+                table = table[first]
+            yield pd.DataFrame(np.column_stack([table, times]), columns=["row", "at", "anchor", "around", "times"])
 
-    return rows.where(F.octet_length("text") >= length).mapInPandas(read, "row long, at long, anchor long, around long")
+    columns = "row long, at long, anchor long, around long, times long"
+    return rows.where(F.octet_length("text") >= length).mapInPandas(read, columns)
 
 
 def side(parts: list[bytes], room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -125,21 +131,27 @@ def shared_prefixes(group: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -
     return order, np.r_[-1, np.where(group[order[1:]] == group[order[:-1]], common, -1)]
 
 
+def longest(group: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Each row's longest match with another of its group; 0 if it is alone."""
+    order, common = shared_prefixes(group, parts, lengths)
+    best = np.empty(len(order), np.int64)
+    best[order] = np.maximum(np.maximum(common, np.r_[common[1:], -1]), 0)
+    return best
+
+
 def stretch_symbols(group: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Rows of (row, reach, symbol, weight): each row up to its longest match,
-    cut wherever two rows of its group part. Rows have the same symbol at a
-    reach if and only if they agree so far."""
+    cut where another row parts from it. Rows that agree up to a reach are cut
+    alike before it, and have the same symbol there if and only if they agree."""
     order, common = shared_prefixes(group, parts, lengths)
-    longest = np.maximum(common, np.r_[common[1:], -1])
-    found, last = [np.empty((0, 4), np.int64)], np.zeros(int(group.max()) + 1, np.int64)
+    found, last = [np.empty((0, 4), np.int64)], np.zeros(len(order), np.int64)
     for reach in np.unique(common[common > 0]):
-        cut = np.zeros(len(last), bool)
-        cut[group[order[common == reach]]] = True
-        same = np.cumsum(common < reach)
-        here = np.flatnonzero(cut[group[order]] & (longest >= reach))
-        rows = order[here]
-        found.append(np.column_stack([rows, np.full(len(rows), reach), same[here], reach - last[group[rows]]]))
-        last[cut] = reach
+        same = np.cumsum(common < reach)  # numbers the rows that agree so far
+        parting = np.zeros(same[-1] + 1, bool)
+        parting[same[common == reach]] = True
+        here = np.flatnonzero(parting[same])
+        found.append(np.column_stack([order[here], np.full(len(here), reach), same[here], reach - last[here]]))
+        last[here] = reach
     return np.concatenate(found)
 
 
@@ -148,8 +160,15 @@ def covered(group: np.ndarray, left: list[bytes], right: list[bytes], length: in
     repeated strings; both 0 if it isn't. ``left`` is read away from the
     anchor."""
     own, n = length // 2, len(group)
-    before = stretch_symbols(group, *side(left, length - own))
-    after = stretch_symbols(group, *side(right, length - own))
+    before, after = side(left, length - own), side(right, length - own)
+    able = longest(group, *before) + longest(group, *after) >= length - own
+    if not able.all():  # no string through these is long enough, whichever they match
+        low, high = np.zeros((2, n), np.int64)
+        if able.any():
+            some = np.flatnonzero(able)
+            low[some], high[some] = covered(group[some], [left[i] for i in some], [right[i] for i in some], length)
+        return low, high
+    before, after = stretch_symbols(group, *before), stretch_symbols(group, *after)
     # Symbols of the two sides, of anchors and of row ends never meet: (reach, kind) sets them apart.
     rows = np.concatenate([
         np.column_stack([before[:, 0], -before[:, 1], before[:, 2], before[:, 3]]),
@@ -160,8 +179,7 @@ def covered(group: np.ndarray, left: list[bytes], right: list[bytes], length: in
     rows = rows[np.lexsort([rows[:, 1], rows[:, 0]])]
     _, symbols = np.unique(rows[:, 1] * (n + 1) + rows[:, 2], return_inverse=True)
     text = np.r_[symbols + 1, 0]
-    matched = longest_matches(text.tolist(), suffix_array(text), [*rows[:, 3].tolist(), 0])
-    matched = np.array(matched[:-1])
+    matched = longest_matches(text, suffix_array(text), np.r_[rows[:, 3], 0])[:-1]
     reach = -rows[:, 1]
     hit = (reach >= 0) & (matched >= length)
     low, high = np.zeros(n, np.int64), np.zeros(n, np.int64)
@@ -176,6 +194,7 @@ def covered_surroundings(around: DataFrame, length: int) -> DataFrame:
     anchor's start. ``again`` marks surroundings that are themselves repeated."""
 
     def solve(batch: pd.DataFrame) -> pd.DataFrame:
+        batch = batch.drop_duplicates(["anchor", "around"], ignore_index=True)
         group = np.unique(batch["anchor"].to_numpy(), return_inverse=True)[1]
         low, high = covered(group, batch["left"].tolist(), batch["right"].tolist(), length)
         whole = batch["again"].to_numpy()
@@ -203,7 +222,7 @@ def covered_surroundings(around: DataFrame, length: int) -> DataFrame:
 
 def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """Cut the surroundings of ``wanted`` (row, at, anchor, around, again) out
-    of ``rows`` (row, text), once each."""
+    of ``rows`` (row, text)."""
     own = length // 2
     places = wanted.groupBy("row").agg(F.collect_list(F.struct("at", "anchor", "around", "again")).alias("places"))
 
@@ -219,17 +238,20 @@ def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
             yield pd.DataFrame(out, columns=["anchor", "around", "again", "left", "right"])
 
     cut = rows.join(places, "row").select("text", "places")
-    return cut.mapInPandas(read, "anchor long, around long, again boolean, left binary, right binary").dropDuplicates(["anchor", "around"])
+    return cut.mapInPandas(read, "anchor long, around long, again boolean, left binary, right binary")
 
 
 def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     """(row, spans) of all ``rows`` (row, text) with repeated strings; spans
     are (start, end) in bytes and may overlap."""
-    placed = text_anchors(rows, length).checkpoint()
-    kinds = placed.groupBy("anchor", "around").agg(F.count("*").alias("times"), F.min(F.struct("row", "at")).alias("one"))
-    counts = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.sum("times").alias("all")).where("all > 1")
-    wanted = kinds.join(counts, "anchor").select("one.row", "one.at", "anchor", "around", (F.col("times") > 1).alias("again"))
+    # Dealt by anchor once; both counts follow without another shuffle.
+    dealt = text_anchors(rows, length, combined=True).repartition("anchor")
+    kinds = dealt.groupBy("anchor", "around").agg(F.sum("times").alias("times"), F.min("row").alias("row"), F.min_by("at", "row").alias("at"))
+    wanted = kinds.withColumn("all", F.sum("times").over(Window.partitionBy("anchor"))).where("all > 1")
+    wanted = wanted.select("row", "at", "anchor", "around", (F.col("times") > 1).alias("again"))
     found = covered_surroundings(surroundings(rows, wanted, length), length).checkpoint()
+    # Finding the anchors again costs less than keeping them.
+    placed = text_anchors(rows, length).select("row", "at", "anchor", "around")
     spans = placed.join(found, ["anchor", "around"]).select("row", F.struct((F.col("at") - F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end")).alias("span"))
     return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
 

@@ -13,12 +13,18 @@ smaller problem is solved in between.
 
 from __future__ import annotations
 
+from array import array
 from collections import defaultdict
 
 import numpy as np
 
 
-def suffix_array(text: np.ndarray) -> list[int]:
+def packed(values: np.ndarray) -> array:
+    """Integers in a fifth of a list's memory, as quick to read and write."""
+    return array("q", np.ascontiguousarray(values, dtype=np.int64).tobytes())
+
+
+def suffix_array(text: np.ndarray) -> array:
     """Starts of the suffixes of ``text`` in ascending order. ``text`` holds
     integers, and its last is smaller than all others."""
     n = len(text)
@@ -31,9 +37,9 @@ def suffix_array(text: np.ndarray) -> list[int]:
     place[order] = np.arange(n)
     size = np.zeros(n, dtype=np.int64)
     size[starts] = np.diff(np.r_[starts, n])
-    order, of, place, size = order.tolist(), of.tolist(), place.tolist(), size.tolist()
+    order, of, place, size = map(packed, (order, of, place, size))
 
-    before = [-1] * n  # the nearest suffix to the left in a smaller group
+    before = array("q", [-1]) * n  # the nearest suffix to the left in a smaller group
     end = n
     while end > 0:
         start = of[order[end - 1]]
@@ -67,29 +73,28 @@ def suffix_array(text: np.ndarray) -> list[int]:
                             of[order[at]] = fresh
         end = start
 
-    found, free, placed = [-1] * n, list(range(n)), [False] * n
+    found, free, placed = array("q", [-1]) * n, packed(np.arange(n)), bytearray(n)
     if n:
-        found[0], placed[n - 1] = n - 1, True
+        found[0], placed[n - 1] = n - 1, 1
     for i in range(n):
         j = found[i] - 1
         while j >= 0 and not placed[j]:
             group = of[j]
             found[free[group]] = j
             free[group] += 1
-            placed[j] = True
+            placed[j] = 1
             j = before[j]
     return found
 
 
-def longest_matches(text: list[int], order: list[int], weight: list[int]) -> list[int]:
+def longest_matches(text: np.ndarray, order: array, weight: np.ndarray) -> np.ndarray:
     """For each suffix, how much of it also starts at another place, summing
     the weights of the matched symbols. Neighbours in the suffix array match
     longest (Kasai's method)."""
-    n, rank = len(text), [0] * len(text)
-    for r, i in enumerate(order):
-        rank[i] = r
-    total = np.r_[0, np.cumsum(np.asarray(weight, dtype=np.int64))].tolist()
-    best, same = [0] * n, 0
+    n, rank = len(text), np.empty(len(text), np.int64)
+    rank[np.frombuffer(order, np.int64)] = np.arange(n)
+    text, rank, total = packed(text), packed(rank), packed(np.r_[0, np.cumsum(weight)])
+    best, same = array("q", [0]) * n, 0
     for i in range(n):
         if rank[i] == 0:
             same = 0
@@ -102,4 +107,4 @@ def longest_matches(text: list[int], order: list[int], weight: list[int]) -> lis
             best[i] = max(best[i], matched)
             best[j] = max(best[j], matched)
             same -= 1
-    return best
+    return np.frombuffer(best, np.int64)
