@@ -97,6 +97,12 @@ def anchors(value: Column, max_bits: int) -> Column:
     return F.concat(*[block_anchors(value, b, b * width, length) for b in range(blocks)])
 
 
+def differing_bits(a: np.ndarray, b: np.ndarray | np.int64) -> np.ndarray:
+    """numpy counts the bits of a number's absolute value, so the highest bit
+    must not be a sign."""
+    return np.bitwise_count((a ^ b).view(np.uint64))
+
+
 def bucket_links(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]:
     """Links that connect what a bucket's distinct ``values`` connect: a
     spanning forest, fewer links than values, however dense the bucket is."""
@@ -105,7 +111,7 @@ def bucket_links(values: np.ndarray, max_bits: int) -> Iterator[tuple[int, int]]
         reached, left = [left[0]], left[1:]
         while reached and left.size:
             here = reached.pop()
-            near = np.bitwise_count(left ^ here) <= max_bits
+            near = differing_bits(left, here) <= max_bits
             for other in left[near]:
                 yield int(here), int(other)
             reached.extend(left[near])
@@ -123,7 +129,7 @@ def sorted_bucket_links(starts: np.ndarray, values: np.ndarray, max_bits: int) -
     small = np.repeat(sizes <= SMALL_BUCKET, sizes)
     buckets, values = buckets[small], values[small]
     for lag in range(1, SMALL_BUCKET):
-        same = (buckets[lag:] == buckets[:-lag]) & (np.bitwise_count(values[lag:] ^ values[:-lag]) <= max_bits)
+        same = (buckets[lag:] == buckets[:-lag]) & (differing_bits(values[lag:], values[:-lag]) <= max_bits)
         links.extend(zip(values[:-lag][same].tolist(), values[lag:][same].tolist()))
     return links
 

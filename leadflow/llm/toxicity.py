@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted finite-state grammar over clauses.
 
-Words are mapped to five symbols: insult, threat, target (who is addressed),
-negation and reported speech. Three small transducers read a clause's symbols
+Words are mapped to six symbols: insult, threat, slur (what labels show to be
+one), target (who is addressed), negation and reported speech. Three small transducers read a clause's symbols
 one after another, each rewriting what the one before it wrote:
 
 * the target transducer turns an insult or threat near a target into an
@@ -13,8 +13,8 @@ one after another, each rewriting what the one before it wrote:
 What they leave is a count per pattern (a plain insult, an aimed threat, a
 denied insult and so on). A document's score is the logistic function of the
 weighted counts. The weights start from the grammar's own and move to what
-the labelled sample supports. Insults that no word list has are learned from
-it too, as word beginnings that toxic texts share and others lack.
+the labelled sample supports. Slurs are learned from it too, as word beginnings
+that pile up in toxic texts and not in others.
 
 Edge cases: null, empty and blank texts have no clause and get the score of a
 text without matches, as do texts in which nothing matches; equal texts score
@@ -50,7 +50,10 @@ WORDS = {
 PATTERNS = {
     "insult": 4.0, "threat": 3.0, "aimed insult": 5.0, "aimed threat": 5.0,
     "denied insult": 1.0, "denied threat": 0.5, "quoted insult": 1.5, "quoted threat": 1.0,
+    "slur": 1.5, "aimed slur": 2.0, "denied slur": 0.5, "quoted slur": 0.5,
 }
+#: The symbols that patterns are about.
+MATCHES = ("insult", "threat", "slur")
 BIAS = -3.0
 #: Words over which a target or a negation reaches.
 REACH = 3
@@ -74,13 +77,13 @@ class Grammar:
     @cached_property
     def heads(self) -> frozenset[str]:
         """How words start that can be an insult or a threat."""
-        cues = {w for w, s in self.words.items() if s in ("insult", "threat")}
+        cues = {w for w, s in self.words.items() if s in MATCHES}
         return frozenset(w[: STEMS[0]] for w in cues | self.stems)
 
     def symbol(self, word: str) -> str:
         known = self.words.get(word)
         if known is None and self.stems and any(word[:n] in self.stems for n in STEMS):
-            return "insult"
+            return "slur"
         return known or ""
 
 
@@ -88,7 +91,7 @@ def aim(symbols: list[str]) -> list[str]:
     """An insult or threat within ``REACH`` words of a target is aimed."""
     out, last = list(symbols), {}
     for i, s in enumerate(symbols):
-        if s in ("insult", "threat"):
+        if s in MATCHES:
             if i - last.get("target", -REACH - 1) <= REACH:
                 out[i] = "aimed " + s
             last["match"] = i
@@ -104,7 +107,7 @@ def deny(symbols: list[str]) -> list[str]:
     out, left = [], 0
     for s in symbols:
         kind = s.rpartition(" ")[2]
-        out.append("denied " + kind if left and kind in ("insult", "threat") else s)
+        out.append("denied " + kind if left and kind in MATCHES else s)
         left = REACH if s == "negation" else max(0, left - 1)
     return out
 
@@ -114,7 +117,7 @@ def quote(symbols: list[str]) -> list[str]:
     out, said = [], False
     for s in symbols:
         kind = s.rpartition(" ")[2]
-        out.append("quoted " + kind if said and kind in ("insult", "threat") else s)
+        out.append("quoted " + kind if said and kind in MATCHES else s)
         said = said or s == "report"
     return out
 
@@ -126,7 +129,7 @@ def patterns(text: str | None, grammar: Grammar) -> np.ndarray:
     if not grammar.heads.isdisjoint(HEAD.findall(lowered)):  # most texts have no word that can match
         for clause in CLAUSE.split(lowered):
             symbols = [grammar.symbol(w) for w in WORD.findall(clause)]
-            if "insult" in symbols or "threat" in symbols:
+            if not set(MATCHES).isdisjoint(symbols):
                 counts.update(quote(deny(aim(symbols))))
     return np.array([counts[p] for p in PATTERNS], dtype=float)
 
@@ -136,28 +139,40 @@ def probability(counts: np.ndarray, weights: np.ndarray, bias: float) -> np.ndar
     return 1 / (1 + np.exp(-np.clip(np.log2(1 + counts) @ weights + bias, -30, 30)))
 
 
-def learned_stems(sample: Iterable[tuple[str, int]], known: Grammar, least: int = 8) -> frozenset[str]:
+def learned_stems(sample: Iterable[tuple[str, int]], known: Grammar, forms: int = 8, texts: int = 3) -> frozenset[str]:
     """Word beginnings that mark toxic texts.
 
-    One is taken if ``least`` different words in toxic texts start with it and
-    under a twentieth of the texts that have it are clean. Counting words, not
-    texts, tells an inflected insult from the words around one in the copies
-    of a single text.
+    A text is marked by one if two or more of its words start with it; a
+    single word may do so by chance. One is taken if it marks at least
+    ``texts`` toxic texts and more than twice as many as clean ones, and if
+    ``forms`` different words in toxic texts start with it. The one that marks
+    most is taken first and its texts are set aside, so that words which only
+    stand beside a slur, as in copies of a text, explain nothing any more.
     """
-    clean, toxic, forms = Counter(), Counter(), defaultdict(set)
+    marked, words, texts_of = (Counter(), Counter()), defaultdict(set), []
     for text, label in sample:
-        words = set(WORD.findall(text.lower()))
-        found = {w[:n] for w in words for n in STEMS if len(w) >= n}
-        (toxic if label else clean).update(found)
+        counts = Counter(WORD.findall(text.lower()))
+        starts: Counter = Counter()
+        for word, n in counts.items():
+            for size in STEMS:
+                if len(word) >= size:
+                    starts[word[:size]] += n
+                    if label:
+                        words[word[:size]].add(word)
+        marks = {stem for stem, n in starts.items() if n > 1}
+        marked[label].update(marks)
         if label:
-            for w in words:
-                for n in STEMS:
-                    forms[w[:n]].add(w)
-    taken: set[str] = set()
-    for stem in sorted(toxic, key=len):
-        marks = len(forms[stem]) >= least and toxic[stem] > 20 * clean[stem]
-        if marks and not known.symbol(stem) and not any(stem[:n] in taken for n in STEMS):
-            taken.add(stem)
+            texts_of.append(marks)
+    clean, toxic = marked
+    able = {t for t in toxic if toxic[t] > 2 * clean[t] and len(words[t]) >= forms and known.symbol(t) not in MATCHES}
+    taken, left = set(), [marks & able for marks in texts_of]
+    while left:
+        counts = Counter(stem for marks in left for stem in marks)
+        best = max(counts, key=lambda t: (counts[t] - 2 * clean[t], -len(t), t), default=None)
+        if best is None or counts[best] < max(texts, 2 * clean[best]):
+            break
+        taken.add(best)
+        left = [marks for marks in left if best not in marks]
     return frozenset(taken)
 
 
