@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadflow.session import ensure_checkpoint_dir
+
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """One row per column: declared type, row count, non-null and null counts."""
@@ -42,12 +44,24 @@ def _long_form(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 
 def value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Frequency of each non-null value per column, ranked most frequent first
-    (ties by value in binary order), ranks 1..k without gaps."""
+    (ties by value in binary order), ranks 1..k without gaps.
+
+    The counts are sorted in ranges, and each range adds the number of rows
+    before it, so a free-text column is never ranked in one task."""
+    ensure_checkpoint_dir(df.sparkSession)
     counts = _long_form(df, cols).where(F.col("value").isNotNull()).groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("n")
     )
-    w = Window.partitionBy("column_name").orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.withColumn("rank", F.row_number().over(w))
+    ranked_by = [F.col("n").desc(), F.col("value").asc()]
+    ranges = counts.repartitionByRange("column_name", *ranked_by).withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.partitionBy("column_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = ranges.groupBy("column_name", "_range").agg(F.count(F.lit(1)).alias("_rows")).select(
+        "column_name", "_range", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before")
+    )
+    within = F.row_number().over(Window.partitionBy("column_name", "_range").orderBy(*ranked_by))
+    return ranges.withColumn("_at", within).join(F.broadcast(before), ["column_name", "_range"]).select(
+        "column_name", "value", "n", (F.col("_before") + F.col("_at")).cast("int").alias("rank")
+    )
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

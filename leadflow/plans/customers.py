@@ -39,11 +39,11 @@ def clean_enrollments(raw: DataFrame) -> DataFrame:
     return dedup.keep_first(renamed, ["phone"]).select(*ENROLLMENT_COLUMNS)
 
 
-def join_customers(regs: DataFrame, enrs: DataFrame) -> DataFrame:
-    """Full outer join on phone (null matches null), before defaults."""
+def join_customers(regs: DataFrame, enrs: DataFrame, how: str = "full") -> DataFrame:
+    """Outer join on phone (null matches null), before defaults."""
     r = regs.alias("r")
     e = enrs.alias("e")
-    joined = r.join(e, F.col("r.phone").eqNullSafe(F.col("e.phone")), "full")
+    joined = r.join(e, F.col("r.phone").eqNullSafe(F.col("e.phone")), how)
     return joined.select(
         F.coalesce(F.col("r.phone"), F.col("e.phone")).alias("phone"),
         *[F.col(f"r.{c}").alias(c) for c in ("variation", "salary_band", "channel", "attended", "city", "session_date", "weekday", "venue")],
@@ -67,9 +67,9 @@ def bought_expr() -> F.Column:
     return F.when(F.col("refunded") == D.NO, D.BOUGHT).otherwise(D.NOT_BOUGHT)
 
 
-def labelled_customers(regs: DataFrame, enrs: DataFrame) -> DataFrame:
+def labelled_customers(regs: DataFrame, enrs: DataFrame, how: str = "full") -> DataFrame:
     """Cleaned registrations and enrollments as customers with their label."""
-    joined = join_customers(regs, enrs)
+    joined = join_customers(regs, enrs, how)
     filled = clean.canonicalize(fill_defaults(joined), {"course_plan": D.PLAN_ALIASES})
     return filled.withColumn("bought", bought_expr()).select(*CUSTOMER_COLUMNS)
 
@@ -82,6 +82,12 @@ def customers(spark: SparkSession, base: str) -> DataFrame:
     return customer_table(R.load(spark, base), load_enrollments(spark, base))
 
 
+def registrant_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Customers without those who enrolled but never registered."""
+    regs, enrs = R.clean_registrations(R.load(spark, base)), clean_enrollments(load_enrollments(spark, base))
+    return labelled_customers(regs, enrs, "left")
+
+
 # --- registered queries -----------------------------------------------------
 
 def union_contact_records(spark: SparkSession, base: str) -> DataFrame:

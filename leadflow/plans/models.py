@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -33,7 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from leadflow.functions.columns import half_up_pct
-from leadflow.plans.customers import customers
+from leadflow.plans.customers import customers, registrant_customers
 from leadflow.plans.features import Encoded, encode
 from leadflow.sources.tables import read_table
 from leadflow.session import ensure_checkpoint_dir
@@ -58,8 +59,8 @@ MODEL_NAMES = {
 ROWS_PER_PART = 100_000
 
 
-def prepared(spark: SparkSession, base: str) -> Encoded:
-    """Encoded customers with lineage cut by checkpoints in the shared
+def prepared(spark: SparkSession, base: str, table: Callable[[SparkSession, str], DataFrame] = customers) -> Encoded:
+    """Encoded customers of ``table`` with lineage cut by checkpoints in the shared
     checkpoint folder, so every model reads the same materialized rows.
 
     The customer table is built once, hash-partitioned by phone into as many
@@ -71,9 +72,9 @@ def prepared(spark: SparkSession, base: str) -> Encoded:
     checkpointed again, so no fit re-runs the cleaning pipeline.
     """
     ensure_checkpoint_dir(spark)
-    rows = sum(read_table(spark, base, table).count() for table in ("registrations", "enrollments"))
+    rows = sum(read_table(spark, base, name).count() for name in ("registrations", "enrollments"))
     n_parts = 8 + rows // ROWS_PER_PART
-    cust = customers(spark, base).repartition(n_parts, "phone").sortWithinPartitions("phone").checkpoint(eager=True)
+    cust = table(spark, base).repartition(n_parts, "phone").sortWithinPartitions("phone").checkpoint(eager=True)
     enc = encode(cust)
     cols = ["phone", "split", "label", "features", *[f"{f}_idx" for f in enc.features]]
     data = enc.data.select(*cols).withColumn("label", F.col("label").cast("double")).checkpoint(eager=True)
@@ -341,3 +342,17 @@ def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     acc = accuracy(all_predictions(prepared(spark, base)))
     return acc.where(F.col("split") == "test").select("model", "accuracy_pct")
+
+
+def registrant_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy of every model fitted and tested on seminar registrants
+    only, beside the share of the more common label. Customers who enrolled
+    without registering have no seminar attributes, which gives them away."""
+    scored = all_predictions(prepared(spark, base, registrant_customers)).where(F.col("split") == "test")
+    counts = scored.groupBy("model").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"), F.count_if(F.col("label") == 1).alias("n_bought")
+    )
+    majority = F.greatest("n_bought", F.col("n_rows") - F.col("n_bought"))
+    return counts.select(
+        "model", "n_rows", half_up_pct("n_correct", "n_rows").alias("accuracy_pct"), half_up_pct(majority, "n_rows").alias("baseline_pct")
+    )
