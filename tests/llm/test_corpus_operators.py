@@ -139,6 +139,21 @@ def test_fingerprints_tell_the_shared_part(spark):
     assert (same, other, empty, unlike, short) == (1, 0, 1, 0, 1) and 0.3 < half < 0.7
 
 
+def test_fingerprints_find_a_short_passage_in_long_texts(spark):
+    rng = random.Random(5)
+    words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
+    rows = []
+    for _ in range(6):
+        passage, at = words(50), rng.randint(0, 4950)
+        a, b = words(4950), words(4950)
+        rows.append((" ".join(a[:at] + passage + a[at:]), " ".join(b[: 4950 - at] + passage + b[4950 - at :])))
+    rows += [("a b c", "d e f"), ("a b c", ""), ("x y z " * 100, "x y z " * 50)]
+    prints = spark.createDataFrame(rows, "a string, b string").select(syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b"))))
+    *shared, other, empty, repeated = [r[0] for r in prints.collect()]
+    assert all(40 <= 5000 * s <= 50 for s in shared), shared
+    assert (other, empty) == (0, 0) and repeated == pytest.approx(2 / 3, abs=0.02)
+
+
 def test_mix_meets_targets(spark):
     docs = spark.createDataFrame([(i, "w " * (1 + i % 7), "abc"[i % 3] if i % 50 else None) for i in range(6000)], "doc_id long, text string, source string")
     rows = mixing.with_copies(docs, **mixing.SETTINGS).collect()
