@@ -124,11 +124,10 @@ def document_stretches(docs: DataFrame, known: np.ndarray, size: int, id_col: st
 def rare_seeds(items: DataFrame, size: int, coverage: float) -> DataFrame:
     """(seed, item) without the seeds that a covered item can spare.
 
-    If tiles cover c words of an item, they hold at least c - (size - 1) *
-    floor(c / size) of its seeds; a document that shares so many shares one of
-    the rest, whichever are left out."""
-    words = F.ceil(F.size("words") * F.lit(coverage))
-    held = words - (size - 1) * F.floor(words / size)
+    Tiles hold the fewest seeds if each is just ``size`` words long and so has
+    one. A document that covers an item thus shares at least as many seeds as
+    such tiles are needed, and one of the rest if fewer are left out."""
+    held = F.ceil(F.ceil(F.size("words") * F.lit(coverage)) / size)
     each = items.select("item", held.alias("held"), F.size("seeds").alias("all"), F.explode("seeds").alias("seed"))
     common = each.groupBy("seed").agg(F.count_distinct("item").alias("items"))
     rank = F.row_number().over(Window.partitionBy("item").orderBy("items", "seed"))

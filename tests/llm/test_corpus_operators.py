@@ -84,6 +84,19 @@ def test_leaks_are_found_in_any_order_and_clean_texts_left_alone(spark):
     assert set(ids(decontamination.without_leaks(table, bench))) == {3, 4, 5, 6}
 
 
+@pytest.mark.parametrize("length", [10, 11, 16])
+def test_leaks_of_swapped_stock_phrases_are_found(spark, length):
+    rng = random.Random(length)
+    words = ["".join(rng.choices("abcdefghij", k=6)) for _ in range(400)]
+    item, tiles = words[:length], [words[i : i + 5] for i in range(0, length - 4, 5)]
+    # Other items make the shared seeds the most frequent ones.
+    others = [tile + words[100 + 20 * i : 120 + 20 * i] for i, tile in enumerate(tiles * 2)]
+    bench = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate([item, *others])], "item_id long, text string")
+    text = [w for i, tile in enumerate(reversed(tiles)) for w in tile + words[300 + 9 * i : 309 + 9 * i]]
+    found = decontamination.leaks(spark.createDataFrame([(1, " ".join(text))], "doc_id long, text string"), bench).collect()
+    assert [(r.id, r.item_id, r.covered) for r in found] == [(1, 0, 5 * len(tiles))]
+
+
 def test_archives_give_back_all_pages(spark):
     rows = [(1, "http://a.example/é x", "<p>ü</p>"), (2, None, None), (3, "u", ""), (4, "u", "<p>ü</p>"), (5, "u", "x" * 5000)]
     pages = spark.createDataFrame([(*r, "d") for r in rows], "page_id long, url string, html string, digest string")
