@@ -136,6 +136,15 @@ def test_personal_data_patterns_and_what_the_chain_adds():
     assert set(base) < set(spans) and "4111111111111112" in {text[a:b] for a, b, _ in spans} and none == []
 
 
+def test_personal_data_in_texts_without_spaces():
+    # All addresses and numbers are made up.
+    wanted = ["user@localhost", "4111111111111112", "4556737586899851"]
+    for gap, filler in ((",", "name," * 80), ("。", "文字" * 200)):
+        text = filler + gap + gap.join(wanted) + gap + filler
+        ((base, spans),) = personal_data.find([text], personal_data.fitted())
+        assert base == [] and [text[a:b] for a, b, _ in spans] == wanted
+
+
 def test_notices_and_their_places(spark):
     docs = spark.createDataFrame([(1, "Released under the MIT License. CC-BY-NC; cc by nc"), (2, "mit und license"), (3, None)], "doc_id long, text string")
     found = {r.doc.doc_id: [(n.label, n.start) for n in r.notices] for r in licenses.with_notices(docs).collect()}
