@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from leadflow.sources.tables import read_table
 
+#: How the headers of source files name the license, before its version.
+GPL_HEADER = "gnu general public license as published by the free software foundation"
 #: Label, usual wording, and the key phrase within it.
 NOTICES = [
     ("mit", "released under the mit license", "under the mit license"),
@@ -31,6 +33,10 @@ NOTICES = [
     ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
     ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
     ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+    ("gpl-2", f"{GPL_HEADER} either version 2 of the license", f"{GPL_HEADER} either version 2"),
+    ("gpl-3", f"{GPL_HEADER} either version 3 of the license", f"{GPL_HEADER} either version 3"),
+    ("gpl-2", f"{GPL_HEADER} version 2", f"{GPL_HEADER} version 2"),
+    ("gpl-3", f"{GPL_HEADER} version 3", f"{GPL_HEADER} version 3"),
     ("lgpl", "licensed under the gnu lesser general public license", "gnu lesser general public license"),
     ("mpl-2", "subject to the terms of the mozilla public license version 2 0", "mozilla public license version 2"),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy", "permission is hereby granted free of charge"),

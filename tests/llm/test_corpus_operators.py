@@ -151,6 +151,14 @@ def test_notices_and_their_places(spark):
     assert found == {1: [("mit", 1), ("cc-by-nc", 5), ("cc-by-nc", 8)], 2: [], 3: []}
 
 
+def test_headers_of_source_files_are_notices(spark):
+    header = """it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation%s version %d%s"""
+    docs = [(1, header % (", either", 3, " of the License, or")), (2, header % ("; either", 2, " of the License")), (3, header % (";", 2, "."))]
+    found = licenses.with_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert {r.doc.doc_id: [(n.label, n.start) for n in r.notices] for r in found} == {1: [("gpl-3", 6)], 2: [("gpl-2", 6)], 3: [("gpl-2", 6)]}
+
+
 def test_fingerprints_tell_the_shared_part(spark):
     rng = random.Random(4)
     text = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(400))
