@@ -212,9 +212,10 @@ def vector_groups(rows: DataFrame, least: float = 0.9, id_col: str = "vec_id", v
     if count < 2:
         found = kinds.select("vector", (F.col("copies") - 1).alias("links"), F.col("least").alias("first"))
     else:
-        norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
         padded = F.concat("vector", F.array_repeat(F.lit(0.0), F.lit(width) - F.size("vector")))
-        directed = kinds.withColumn("direction", array_to_vector(F.transform(padded, lambda x: x / norm)))
+        scaled = kinds.withColumn("peak", F.array_max(F.transform("vector", F.abs))).withColumn("direction", F.transform(padded, lambda x: x / F.col("peak")))
+        norm = F.sqrt(F.aggregate("direction", F.lit(0.0), lambda total, x: total + x * x))
+        directed = scaled.withColumn("norm", norm).withColumn("direction", array_to_vector(F.transform("direction", lambda x: x / F.col("norm"))))
         model = PCA(k=width, inputCol="direction", outputCol="turned").fit(directed)
         axes, turned = model.pc.toArray(), vector_to_array("turned")
         sorted_by = model.transform(directed).select("number", "copies", "vector", turned[0].alias("first"), F.get(turned, F.lit(1)).alias("second"))
