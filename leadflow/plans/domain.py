@@ -39,6 +39,9 @@ PLAN_ALIASES = {"白金升級VIP": "VIP鑽石尊爵"}
 # The cancelled seminar: any session text containing this date is excluded.
 CANCELLED_SESSION = "5/5"
 
+# Session labels give month and day of this year's season.
+SEASON = 2018
+
 # Default values for missing customer attributes.
 UNKNOWN = "Unknown"
 MISSING_PHONE = "ya"

@@ -3,7 +3,7 @@ browsing sessions, per-visitor browsing features and approximate counters."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import epoch_day, half_up_pct, phone_from_user_id
@@ -11,6 +11,7 @@ from leadflow.operators import hits as H
 from leadflow.sources.tables import read_table
 
 PRODUCT = "product"
+CHECKOUT = "checkout"
 SESSION_GAP_SECONDS = 30 * 60
 
 
@@ -75,6 +76,48 @@ def lead_browse_features(spark: SparkSession, base: str) -> DataFrame:
     return browse_features(load_hits(spark, base))
 
 
+def course_page() -> F.Column:
+    """The page without query string, case and trailing slash."""
+    return F.rtrim(F.lower(F.substring_index("page_path", "?", 1)), F.lit("/"))
+
+
+def page_visits(hits: DataFrame) -> DataFrame:
+    """One row per course page and session that viewed it: the number of views,
+    their known durations, and whether a checkout followed the first view.
+
+    One aggregation has a row for every page of a session and one for all its
+    other hits, which knows the last checkout. The window that spreads it over
+    the session therefore orders pages, not hits.
+    """
+    e = enriched_hits(hits)
+    at, dwell = F.struct("_us", "event_id"), F.col("_next_us") - F.col("_us")
+    pages = e.groupBy("user_id", "_start_us", F.when(is_product(), course_page()).alias("page")).agg(
+        F.min(at).alias("_first"), F.max(F.when(F.col("page_type") == CHECKOUT, at)).alias("_checkout"),
+        F.count(F.lit(1)).alias("n_views"), F.count(dwell).alias("_timed"), F.sum(dwell).alias("_dwell_us"),
+    )
+    last_checkout = F.max("_checkout").over(Window.partitionBy("user_id", "_start_us"))
+    followed = F.coalesce(last_checkout > F.col("_first"), F.lit(False))
+    return pages.withColumn("to_checkout", followed).where(F.col("page").isNotNull())
+
+
+def product_page_report(spark: SparkSession, base: str) -> DataFrame:
+    """Course pages by views, visitors, time spent and how often a visit goes
+    on to checkout."""
+    per_visitor = page_visits(load_hits(spark, base)).groupBy("page", "user_id").agg(
+        F.sum("n_views").alias("n_views"), F.count(F.lit(1)).alias("n_visits"), F.count_if("to_checkout").alias("n_checkout_visits"),
+        F.sum("_timed").alias("_timed"), F.sum("_dwell_us").alias("_dwell_us"),
+    )
+    pages = per_visitor.groupBy("page").agg(
+        F.sum("n_views").alias("n_views"), F.count(F.lit(1)).alias("n_visitors"), F.sum("n_visits").alias("n_visits"),
+        F.sum("n_checkout_visits").alias("n_checkout_visits"), F.sum("_timed").alias("_timed"), F.sum("_dwell_us").alias("_dwell_us"),
+    )
+    mean = F.when(F.col("_timed") > 0, F.col("_dwell_us") / F.col("_timed") / F.lit(float(H.MICROS)))
+    return pages.select(
+        "page", "n_views", "n_visitors", "n_visits", "n_checkout_visits", half_up_pct("n_checkout_visits", "n_visits").alias("checkout_pct"),
+        mean.alias("mean_seconds"),
+    )
+
+
 def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct visitors per UTC day (redeliveries cannot change it)."""
     h = load_hits(spark, base).where(F.col("user_id").isNotNull())

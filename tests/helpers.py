@@ -18,9 +18,13 @@ def bag(rows):
     return sorted((tuple(norm(x) for x in r) for r in rows), key=repr)
 
 
-def duckdb_rows(base: str, sql: str):
+def duckdb_rows(base: str, sql: str, views: dict[str, str] | None = None):
+    """Rows of ``sql`` over the tables in ``base`` and ``views``, which has the
+    SQL of each view by name."""
     con = duckdb.connect()
     con.sql("SET TimeZone='UTC'")
     for t in ("registrations", "enrollments", "profiles", "page_hits"):
         con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
+    for name, text in (views or {}).items():
+        con.sql(f"CREATE VIEW {name} AS {text}")
     return con.sql(sql).fetchall()
