@@ -128,6 +128,28 @@ def sessions(enriched: DataFrame, is_product: F.Column, user: str = "user_id") -
     )
 
 
+def joined_sessions(parts: DataFrame, gap_seconds: int = 1800, user: str = "user_id") -> DataFrame:
+    """Join pieces of sessions that lie within one gap of each other.
+
+    ``parts`` has sessions and ``is_new``. Returned are the sessions that hold a
+    new piece, and with ``n_hits`` 0 the old ones that went into a session with
+    an earlier start. Sessions are chains of hits, so their first and last time
+    tell all about what they join with.
+    """
+    us = parts.withColumns({"_from": F.unix_micros("session_start"), "_to": F.unix_micros("session_end")})
+    in_turn = Window.partitionBy(user).orderBy("_from")
+    reached = F.max("_to").over(in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    opens = reached.isNull() | (F.col("_from") - reached > gap_seconds * MICROS)
+    chained = us.withColumn("_opens", F.when(opens, F.col("session_start")))
+    chained = chained.withColumn("_first", F.last("_opens", ignorenulls=True).over(in_turn.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    touched = chained.withColumn("_touched", F.bool_or("is_new").over(Window.partitionBy(user, "_first"))).where("_touched")
+    whole = touched.groupBy(user, F.col("_first").alias("session_start")).agg(
+        F.max("session_end").alias("session_end"), F.sum("n_hits").alias("n_hits"), F.sum("n_product_hits").alias("n_product_hits")
+    )
+    moved = touched.where(~F.col("is_new") & (F.col("session_start") != F.col("_first")))
+    return whole.unionByName(moved.select(user, "session_start", "session_end", F.lit(0).alias("n_hits"), F.lit(0).alias("n_product_hits")))
+
+
 def daily_reach(hits: DataFrame, is_product: F.Column, user: str = "user_id", ts: str = "ts") -> DataFrame:
     """Per UTC day: distinct visitors and distinct visitors with a product hit.
 

@@ -7,8 +7,6 @@ dropping the row) and reports how many values failed, per column.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -71,17 +69,3 @@ def land(raw: DataFrame, table: str, out_path: str | None = None) -> tuple[DataF
         landed.write.mode("overwrite").parquet(out_path)
         landed = raw.sparkSession.read.schema(schema).parquet(out_path)
     return landed, report
-
-
-def union_in_order(frames: list[DataFrame], order_col: str = "row_id", bits: int = 40) -> DataFrame:
-    """Bag union by column name, keeping list order in the order column.
-
-    Input ``i`` keeps its own order values in the low ``bits`` bits and its
-    position in the list above them, so "first" keeps meaning first in list
-    order. Missing columns become null.
-    """
-    tagged = [
-        df.withColumn(order_col, (F.lit(i).cast("long") * F.lit(1 << bits)) + F.col(order_col))
-        for i, df in enumerate(frames)
-    ]
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)

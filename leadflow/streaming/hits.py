@@ -4,8 +4,8 @@ reach and browsing sessions.
 No event is dropped for being late, in whatever order files arrive. Each
 micro-batch is merged into keyed tables in ``foreachBatch``: its rows land in
 partitions named by batch id (rewritten whole on a rerun, so a replayed batch
-changes nothing), and only the arrival days, days or visitor buckets that it
-touched are compared or recomputed.
+changes nothing), and only the arrival days, days or sessions that it touched
+are compared or recomputed.
 
 Each job keeps its tables and its progress below ``root``. Started again with
 the same ``root`` it goes on where it stopped; without one it begins anew.
@@ -18,13 +18,17 @@ from pyspark.sql import functions as F
 
 from leadflow.functions.columns import epoch_day, half_up_pct
 from leadflow.operators import hits as H
+from leadflow.plans.web import SESSION_GAP_SECONDS, is_product
 from leadflow.session import fresh_dir
-from leadflow.sources.landing import HitMerger, overwrite_partitions, read_or_none
+from leadflow.sources.landing import HitMerger, overwrite_partitions, read_landed
 from leadflow.sources.schemas import PAGE_HITS
 
-#: Files in a micro-batch, and parts into which visitors are stored.
+#: Files in a micro-batch.
 FILES_PER_BATCH = 1000
-USER_BUCKETS = 64
+
+REACH = "n_visitors long, n_product_visitors long, reach_pct double, day date"
+SESSION_VERSIONS = "user_id long, session_start timestamp, session_end timestamp, n_hits long, n_product_hits long, day date, batch_id long"
+LONGEST = "seconds long, batch_id long"
 
 
 def hit_stream(spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -80,8 +84,7 @@ class DailyReach:
         overwrite_partitions(reach.withColumn("reach_pct", half_up_pct("n_product_visitors", "n_visitors")), self.reach, "day")
 
     def table(self) -> DataFrame:
-        df = self.spark.read.schema("n_visitors long, n_product_visitors long, reach_pct double, day date").parquet(self.reach)
-        return df.select("day", "n_visitors", "n_product_visitors", "reach_pct")
+        return read_landed(self.spark, self.reach, REACH).select("day", "n_visitors", "n_product_visitors", "reach_pct")
 
 
 def streaming_daily_reach(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
@@ -94,38 +97,49 @@ def streaming_daily_reach(spark: SparkSession, base: str, root: str | None = Non
 class SessionTable:
     """Browsing sessions kept current from micro-batches of hits.
 
-    Hits are stored by visitor bucket; a batch recomputes the sessions of
-    the buckets it touched, so a late hit can merge or extend sessions.
+    New hits make sessions of their own, which are joined with the stored ones
+    within one gap. Only sessions that change are written, as a newer version
+    below the batch that changed them; a session that went into another one gets
+    a last version without hits. So a batch reads the sessions of its visitors
+    around its days and writes nothing about anyone else.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = USER_BUCKETS):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.hits = f"{root}/hits"
+        self.hits = HitMerger(spark, f"{root}/hits")
         self.sessions = f"{root}/sessions"
-        self.buckets = buckets
+        self.longest = f"{root}/longest"
+
+    def _versions(self) -> DataFrame:
+        return read_landed(self.spark, self.sessions, SESSION_VERSIONS)
 
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int")
+    def _current(self, versions: DataFrame) -> DataFrame:
+        latest = versions.groupBy("user_id", "session_start").agg(F.max_by(F.struct("session_end", "n_hits", "n_product_hits"), "batch_id").alias("s"))
+        return latest.select("user_id", "session_start", "s.*").where("n_hits > 0")
+
+    def _around(self, new: DataFrame, batch_id: int) -> DataFrame:
+        """The stored sessions that ``new`` ones may join: those of the same
+        visitors that start at most the longest session and a gap earlier."""
+        longest = read_landed(self.spark, self.longest, LONGEST).where(F.col("batch_id") < batch_id).agg(F.max("seconds")).first()[0] or 0
+        back = 1 + int(longest + SESSION_GAP_SECONDS) // 86_400
+        days = new.select(F.explode(F.sequence(F.date_sub(epoch_day("session_start"), back), F.date_add(epoch_day("session_end"), 1))).alias("day"))
+        near = F.col("day").isin([r.day for r in days.distinct().collect()]) & (F.col("batch_id") < batch_id)
+        return self._current(self._versions().where(near).join(new.select("user_id").distinct(), "user_id", "left_semi"))
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        rows = H.identified(batch).withColumn("ubucket", self._bucket())
-        touched = [r.ubucket for r in rows.select("ubucket").distinct().collect()]
-        if not touched:
-            return
-        stored = read_or_none(self.spark, self.hits)
-        if stored is not None:
-            seen = stored.where(F.col("ubucket").isin(touched) & (F.col("batch_id") != batch_id)).select("event_id", "ubucket")
-            rows = rows.join(seen, ["event_id", "ubucket"], "left_anti")
-        overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), self.hits, "ubucket", "batch_id")
-        hits = self.spark.read.parquet(self.hits).where(F.col("ubucket").isin(touched))
-        product = F.coalesce(F.col("page_type") == "product", F.lit(False))
-        sess = H.sessions(H.with_neighbours(hits.select(*PAGE_HITS.fieldNames(), "ubucket")), product)
-        enriched = sess.drop("_duration_us", "_product_us").withColumn("ubucket", self._bucket())
-        overwrite_partitions(enriched, self.sessions, "ubucket")
+        self.hits.merge(batch, batch_id)
+        hits = self.hits.new_in(batch_id).where(F.col("user_id").isNotNull())
+        new = H.sessions(H.with_neighbours(hits, SESSION_GAP_SECONDS), is_product()).drop("duration_seconds", "_duration_us", "_product_us")
+        parts = new.withColumn("is_new", F.lit(True)).unionByName(self._around(new, batch_id).withColumn("is_new", F.lit(False)))
+        changed = H.joined_sessions(parts, SESSION_GAP_SECONDS).withColumns({"day": epoch_day("session_start"), "batch_id": F.lit(batch_id)})
+        overwrite_partitions(changed, self.sessions, "day", "batch_id")
+        seconds = F.unix_timestamp("session_end") - F.unix_timestamp("session_start") + 1
+        longest = self._versions().where(F.col("batch_id") == batch_id).agg(F.max(seconds).alias("seconds")).withColumn("batch_id", F.lit(batch_id))
+        overwrite_partitions(longest, self.longest, "batch_id")
 
     def table(self) -> DataFrame:
-        df = self.spark.read.parquet(self.sessions)
-        return df.select("user_id", "session_start", "session_end", "n_hits", "n_product_hits", "duration_seconds")
+        seconds = (F.unix_micros("session_end") - F.unix_micros("session_start")) / F.lit(float(H.MICROS))
+        return self._current(self._versions()).withColumn("duration_seconds", seconds)
 
 
 def streaming_browse_sessions(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:

@@ -61,6 +61,38 @@ def test_hit_merge_idempotent(spark, small_dir):
     assert bag(got.collect()) == bag(hits.distinct().collect())
 
 
+def test_hits_merge_after_an_empty_batch(spark, small_dir):
+    hits = spark.read.parquet(f"{small_dir}/page_hits.parquet")
+    m = HitMerger(spark, fresh())
+    m.merge(hits.limit(0), 0)
+    assert m.table().count() == 0
+    m.merge(hits, 1)
+    assert m.table().count() == hits.select("event_id").distinct().count() == m.new_in(1).count()
+
+
+def test_streams_of_an_empty_table_are_empty(spark, small_dir):
+    src = fresh()
+    spark.read.parquet(f"{small_dir}/page_hits.parquet").limit(0).write.parquet(f"{src}/page_hits.parquet")
+    for stream in (S.streaming_hit_dedup, S.streaming_daily_reach, S.streaming_browse_sessions):
+        full = stream(spark, small_dir)
+        got = stream(spark, src)
+        assert got.count() == 0 and got.dtypes == full.dtypes
+
+
+def test_sessions_change_only_where_hits_arrive(spark):
+    at = lambda minute: dt.datetime(2018, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(minutes=minute)
+    batch = lambda rows: spark.createDataFrame([(e, u, at(m), at(m + 9), "/", "product") for e, u, m in rows], PAGE_HITS)
+    table = S.SessionTable(spark, fresh())
+    found = lambda: {(r.user_id, (r.session_start.astimezone(dt.timezone.utc) - at(0)).seconds // 60, r.n_hits, r.duration_seconds / 60) for r in table.table().collect()}
+    table.merge(batch([(1, 1, 40), (2, 1, 90), (3, 2, 0), (4, None, 5)]), 0)
+    assert found() == {(1, 40, 1, 0), (1, 90, 1, 0), (2, 0, 1, 0)}
+    for _ in range(2):  # the second time as after a stop
+        table.merge(batch([(5, 1, 65), (2, 1, 90), (6, 1, 10)]), 1)
+        assert found() == {(1, 10, 4, 80), (2, 0, 1, 0)}
+    written = spark.read.parquet(table.sessions).where("batch_id = 1")
+    assert {(r.user_id, r.n_hits) for r in written.collect()} == {(1, 4), (1, 0)}
+
+
 def test_hit_streams_lose_nothing_in_any_file_order(spark, odd_dir):
     """Files out of order, one for each micro-batch, and a stop halfway."""
     src, hits = fresh(), spark.read.parquet(f"{odd_dir}/page_hits.parquet").orderBy("received_at", "event_id")
