@@ -26,6 +26,7 @@ import posixpath
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import groupby
 from urllib.parse import quote, unquote
 
@@ -39,8 +40,10 @@ from leadflow.session import ensure_checkpoint_dir, fresh_dir
 from leadflow.sources.tables import read_table
 
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-#: Ranges of ids whose sizes are counted to lay out shards.
-CELLS = 1 << 16
+#: Parts into which a range of ids is cut at most, to lay out shards.
+FINER = 1 << 16
+#: Tasks that read archives at most.
+READERS = 20_000
 
 
 def digest(data: bytes) -> str:
@@ -110,19 +113,34 @@ def commit(folder: str, name: str, written_as: str) -> None:
         store.move(source, posixpath.join(path, name))
 
 
-def shards(sized: DataFrame, shard_bytes: int) -> tuple[DataFrame, float, float]:
-    """Lay out shards: (cell, shard), and the lowest id and width of the
-    cells. One row per cell of ids is all that the window orders."""
-    low, high = sized.agg(F.min("id").cast("double"), F.max("id").cast("double")).first()
-    low, width = low or 0.0, max(((high or 0.0) - (low or 0.0)) / CELLS, 1.0)
-    cells = sized.groupBy(cell(low, width).alias("cell")).agg(F.sum("size").alias("size"))
+def cut(rows: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Name the finer cell of each row whose ``cell`` is in ``ranges`` (cell,
+    low, width). Names sort like the ids in them."""
+    finer = F.floor((F.col("id").cast("double") - F.col("low")) / F.col("width"))
+    name = F.concat("cell", F.lpad(F.hex(finer), 4, "0"))
+    return rows.join(broadcast_if_small(ranges), "cell", "left").withColumn("cell", F.coalesce(name, "cell")).drop("low", "width")
+
+
+def shards(sized: DataFrame, shard_bytes: int) -> tuple[DataFrame, list[DataFrame]]:
+    """Lay out shards: (cell, shard), and the cuts that lead to the cells.
+
+    Ranges of ids are cut into finer ones until each has at most a shard's
+    bytes, so it doesn't matter how ids are spread. Rows of one id stay together.
+    """
+    rows, cuts = sized.withColumn("cell", F.lit("")), []
+    while True:
+        key = F.col("id").cast("double")
+        cells = rows.groupBy("cell").agg(F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size")).checkpoint()
+        parts = F.least(F.lit(FINER), F.ceil(8 * F.col("size") / shard_bytes))
+        wide = cells.where((F.col("size") > shard_bytes) & (F.col("high") > F.col("low")))
+        if wide.isEmpty():
+            break
+        # The highest id falls into the last cell, not behind it.
+        cuts.append(wide.select("cell", "low", ((F.col("high") - F.col("low")) / parts * (1 + 1e-9)).alias("width")).checkpoint())
+        rows = cut(rows, cuts[-1])
     before = Window.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
     shard = F.floor(F.coalesce(F.sum("size").over(before), F.lit(0)) / shard_bytes).cast("int")
-    return cells.select("cell", shard.alias("shard")), low, width
-
-
-def cell(low: float, width: float):
-    return F.coalesce(F.floor((F.col("id") - F.lit(low)) / F.lit(width)), F.lit(-1))
+    return cells.select("cell", shard.alias("shard")).checkpoint(), cuts
 
 
 def write_archives(
@@ -139,8 +157,8 @@ def write_archives(
     sized = rows.select("id", "size", "digest").checkpoint()
     again = sized.where(F.col("size") >= least_revisit).groupBy("digest").agg(F.max("id").alias("last"), F.count("*").alias("rows"))
     again = again.where("rows > 1").select("digest", "last").checkpoint()
-    layout, low, width = shards(sized, shard_bytes)
-    placed = rows.join(F.broadcast(layout), cell(low, width) == F.col("cell")).join(broadcast_if_small(again), "digest", "left")
+    layout, cuts = shards(sized, shard_bytes)
+    placed = reduce(cut, cuts, rows.withColumn("cell", F.lit(""))).join(broadcast_if_small(layout), "cell").join(broadcast_if_small(again), "digest", "left")
     placed = placed.select("shard", "id", "url", "payload", F.when(F.col("id").eqNullSafe(F.col("last")), None).otherwise(F.col("last")).alias("refers_to"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -214,7 +232,10 @@ def read_archives(spark: SparkSession, folder: str, batch_bytes: int = 8 << 20)
             if rows:
                 yield pd.DataFrame(rows)
 
-    return manifest(spark, folder).repartition("name").mapInPandas(read, RECORD)
+    archives = manifest(spark, folder)
+    # By number, because the manifest is too small to be dealt out otherwise.
+    readers = max(1, min(archives.count(), READERS))
+    return archives.repartition(readers).mapInPandas(read, RECORD)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ import hashlib
 import itertools
 import os
 import random
+import re
 import tempfile
 from collections import Counter
 
@@ -38,6 +39,16 @@ def covered_by_brute_force(texts, n):
         yield bytes(b for b, x in zip(t, hit) if not x)
 
 
+def test_rows_that_drop_out_one_after_the_other():
+    """Half of what each row needs matches the row before it, half the row after
+    it. The first one lacks a half, so all drop out in turn."""
+    n, half = 1500, 8
+    side = lambda pair, row: pair.to_bytes(2, "big") * (half // 2) + b"\0" + row.to_bytes(2, "big")
+    left, right = [side(i // 2, i) for i in range(n)], [side((i + 1) // 2, i) for i in range(n)]
+    low, high = repeats.covered(np.zeros(n, np.int64), left, right, 4 * half + 4)
+    assert not low.any() and not high.any()
+
+
 @pytest.mark.parametrize("length", [12, 21])
 def test_repeats_equal_brute_force(spark, length):
     rng = random.Random(length)
@@ -112,6 +123,23 @@ def test_archives_give_back_all_pages(spark):
     assert [(int(k), r.url, payload(r)) for k, r in sorted(back.items())] == [(i, u, h or "") for i, u, h in rows]
 
 
+def test_far_off_ids_leave_shards_even(spark):
+    ids = [*range(3000), 2**62, None]
+    pages = spark.createDataFrame([(i, "u", f"{i} " * 40) for i in ids], "page_id long, url string, html string")
+    folder = f"file://{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/w"
+    archives = warc.write_archives(pages, folder, shard_bytes=50_000).collect()
+    assert len(archives) > 5 and max(r.records for r in archives) < 2 * len(ids) / len(archives)
+    back = warc.read_archives(spark, folder)
+    assert back.rdd.getNumPartitions() == len(archives)
+    assert Counter(r.page_id for r in back.collect()) == Counter(None if i is None else str(i) for i in ids)
+
+
+def test_archives_of_no_pages(spark):
+    pages = spark.createDataFrame([], "page_id long, url string, html string")
+    folder = f"file://{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/w"
+    assert warc.write_archives(pages, folder).count() == warc.read_archives(spark, folder).count() == 0
+
+
 def test_clauses_count_not_words():
     own, score = toxicity.Grammar(), lambda t: toxicity.probability(toxicity.patterns(t, toxicity.Grammar()), np.array(own.weights), own.bias)
     assert score("you are an idiot") > score("an idiot") > score("he said: no") == score(None)
@@ -136,6 +164,43 @@ def test_personal_data_patterns_and_what_the_chain_adds():
     assert set(base) < set(spans) and "4111111111111112" in {text[a:b] for a, b, _ in spans} and none == []
 
 
+def plain_patterns(text):
+    """The fixed patterns as they are defined, without any shortcut."""
+    digits = lambda s: re.sub(r"[^0-9]", "", s)
+    def luhn(s):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(s))]
+        return sum(d - 9 if d > 9 else d for d in doubled) % 10 == 0
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda s: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda s: all(len(p.lstrip("0")) < 4 and int(p[-3:]) < 256 for p in s.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda s: 12 <= len(digits(s)) <= 19 and luhn(digits(s))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda s: 9 <= len(digits(s)) <= 15),
+    }
+    found = [(*m.span(), kind) for kind, (pattern, fits) in kinds.items() for m in re.finditer(pattern, text) if fits(m[0])]
+    return sorted(found, key=lambda s: (s[0], list(kinds).index(s[2])))
+
+
+def test_fixed_patterns_equal_their_definition():
+    rng = random.Random(8)
+    pieces = ["1.2.3.4", "255.0.0.256", "+1 (2", "4111 1111 1111 1111", "a@b.c", "@", ".", "-", " ", "+", "12", "007", "é", "x.y@", "(", ")", ",", "a" * 9, "\n", "5", "."]
+    texts = ["".join(rng.choices(pieces, k=rng.randint(1, 14))) for _ in range(4000)]
+    texts += ["0" * 5000 + ".1.1.1", "1" * 5000 + ".1.1.1", "1." * 3000, "9" * 6000, "a" * 3000 + "@", "+1" + "2" * 5000, "@" * 3000]
+    kinds = Counter()
+    for text, (base, spans) in zip(texts, personal_data.find(texts, personal_data.fitted())):
+        assert base == plain_patterns(text), text[:99]
+        assert set(base) <= set(spans)
+        kinds.update(kind for *_, kind in base)
+    assert min(kinds[k] for k in personal_data.KINDS) > 20
+
+
+def test_years_and_book_numbers_are_not_personal():
+    texts = ["founded in 1998, 2003 and 2011", "isbn 978-3-16-148410-0", "on 2021-03-14 at 10:30", "version 10.4.2 costs $1,299.00"]
+    assert [spans for _, spans in personal_data.find(texts, personal_data.fitted())] == [[]] * 4
+    # A made-up list without spaces: each entry is read by itself.
+    (_, spans), = personal_data.find(["name,user@localhost,4111111111111112,x"], personal_data.fitted())
+    assert spans == [(5, 19, "email"), (20, 36, "card")]
+
+
 def test_personal_data_in_texts_without_spaces():
     # All addresses and numbers are made up.
     wanted = ["user@localhost", "4111111111111112", "4556737586899851"]
