@@ -155,20 +155,28 @@ def stretch_symbols(group: np.ndarray, parts: np.ndarray, lengths: np.ndarray) -
     return np.concatenate(found)
 
 
+def able_rows(group: np.ndarray, before: tuple[np.ndarray, np.ndarray], after: tuple[np.ndarray, np.ndarray], least: int) -> np.ndarray:
+    """The rows whose longest matches on both sides, whichever rows they are
+    with, add up to ``least``. Rows that can't are left out until none is left."""
+    rows, able = np.arange(len(group)), np.zeros(1, bool)
+    while len(rows) and not able.all():
+        able = sum(longest(group[rows], parts[rows], lengths[rows]) for parts, lengths in (before, after)) >= least
+        rows = rows[able]
+    return rows
+
+
 def covered(group: np.ndarray, left: list[bytes], right: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray]:
     """How far before and after its anchor's start each row is covered by
     repeated strings; both 0 if it isn't. ``left`` is read away from the
     anchor."""
-    own, n = length // 2, len(group)
+    own, all_low, all_high = length // 2, *np.zeros((2, len(group)), np.int64)
     before, after = side(left, length - own), side(right, length - own)
-    able = longest(group, *before) + longest(group, *after) >= length - own
-    if not able.all():  # no string through these is long enough, whichever they match
-        low, high = np.zeros((2, n), np.int64)
-        if able.any():
-            some = np.flatnonzero(able)
-            low[some], high[some] = covered(group[some], [left[i] for i in some], [right[i] for i in some], length)
-        return low, high
-    before, after = stretch_symbols(group, *before), stretch_symbols(group, *after)
+    some = able_rows(group, before, after, length - own)
+    if not len(some):
+        return all_low, all_high
+    group, n = np.unique(group[some], return_inverse=True)[1], len(some)
+    before = stretch_symbols(group, *(x[some] for x in before))
+    after = stretch_symbols(group, *(x[some] for x in after))
     # Symbols of the two sides, of anchors and of row ends never meet: (reach, kind) sets them apart.
     rows = np.concatenate([
         np.column_stack([before[:, 0], -before[:, 1], before[:, 2], before[:, 3]]),
@@ -185,7 +193,8 @@ def covered(group: np.ndarray, left: list[bytes], right: list[bytes], length: in
     low, high = np.zeros(n, np.int64), np.zeros(n, np.int64)
     np.maximum.at(low, rows[hit, 0], reach[hit])
     np.maximum.at(high, rows[hit, 0], matched[hit] - reach[hit])
-    return low, high
+    all_low[some], all_high[some] = low, high
+    return all_low, all_high
 
 
 def covered_surroundings(around: DataFrame, length: int) -> DataFrame:

@@ -43,6 +43,21 @@ def suffix_array(text: np.ndarray) -> array:
     end = n
     while end > 0:
         start = of[order[end - 1]]
+        if end - start == 1:  # most groups: one suffix, at most one pointer
+            i = order[start]
+            j = i - 1
+            while j >= 0 and of[j] >= start:
+                j = before[j]
+            before[i] = j
+            end = start
+            if j >= 0 and size[of[j]] > 1:
+                group, at = of[j], place[j]
+                size[group] -= 1
+                last = group + size[group]
+                other = order[last]
+                order[last], order[at], place[j], place[other] = j, other, last, at
+                of[j], size[last] = last, 1
+            continue
         pointed: dict[int, int] = {}
         for i in sorted(order[start:end]) if end - start > 1 else order[start:end]:
             j = i - 1
@@ -104,7 +119,9 @@ def longest_matches(text: np.ndarray, order: array, weight: np.ndarray) -> np.nd
             same += 1
         if same:
             matched = total[i + same] - total[i]
-            best[i] = max(best[i], matched)
-            best[j] = max(best[j], matched)
+            if matched > best[i]:
+                best[i] = matched
+            if matched > best[j]:
+                best[j] = matched
             same -= 1
     return np.frombuffer(best, np.int64)
