@@ -11,6 +11,7 @@ and are built from Spark operations:
 
 from __future__ import annotations
 
+import itertools
 import math
 import sys
 from collections.abc import Callable
@@ -34,6 +35,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from leadflow.functions.columns import half_up_pct
+from leadflow.plans import domain as D
 from leadflow.plans.customers import customers, registrant_customers
 from leadflow.plans.features import Encoded, encode
 from leadflow.sources.tables import read_table
@@ -109,10 +111,6 @@ def _pattern(enc: Encoded) -> F.Column:
     return F.array(*parts)
 
 
-def _non_null(p: F.Column) -> F.Column:
-    return F.size(F.filter(p, lambda x: x >= 0))
-
-
 def _sq_distance(a: F.Column, b: F.Column) -> F.Column:
     """Squared Euclidean distance of two one-hot encodings given as patterns:
     0 per equal feature, 1 when exactly one is null, 2 otherwise."""
@@ -120,83 +118,76 @@ def _sq_distance(a: F.Column, b: F.Column) -> F.Column:
     return F.aggregate(per, F.lit(0), lambda acc, v: acc + v)
 
 
-def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
-    """Exact k-NN vote with Euclidean distance, ties by lower phone.
+def _vote(nearest: DataFrame) -> DataFrame:
+    """(q, prediction) from the neighbours (q, n_label) of each pattern."""
+    counts = nearest.groupBy("q").agg(F.sum("n_label").alias("_votes"), F.count(F.lit(1)).alias("_n"))
+    return counts.select("q", F.when(2 * F.col("_votes") > F.col("_n"), 1.0).otherwise(0.0).alias("prediction"))
 
-    Candidates per query pattern come from two sources whose union provably
-    contains the k nearest training rows:
 
-    1. training patterns sharing at least one (feature, level) with the query,
-       found by an equi-join on the shared indicator (an inverted index);
-    2. the k training rows with the fewest non-null features, then lowest
-       phone: any row sharing nothing with the query is at distance
-       n_query + n_row, so nothing outside this set can beat them.
+def _subsets(p: F.Column, differing: int) -> F.Column:
+    """For every way to leave ``differing`` attributes out of a pattern: which
+    are left out, the values of the others, and which of those left out are null."""
+    ways = []
+    for out in itertools.combinations(range(len(D.MODEL_FEATURES)), differing):
+        kept = F.array(*[p[i] for i in range(len(D.MODEL_FEATURES)) if i not in out], F.lit(-2))
+        blank = sum((F.when(p[i] < 0, 1 << i).otherwise(0) for i in out), F.lit(0))
+        ways.append(F.struct(F.lit(str(out)).alias("out"), kept.alias("kept"), blank.alias("blank")))
+    return F.array(*ways)
 
-    Only the k lowest-phone rows of each distinct pattern can be neighbours
-    (the others tie with them at a higher phone), so the work is over
-    distinct patterns, never over pairs of customers.
 
-    A pattern held by at least k training rows is settled by those rows
-    alone: they sit at distance 0 and every other pattern at distance >= 1.
-    That covers most patterns with one equi-join; only the rest go through
-    the candidate search.
-    """
-    data = enc.data.withColumn("pattern", _pattern(enc))
-    by_pattern = Window.partitionBy("pattern").orderBy("phone")
-    reps = (
-        _train(data)
-        .withColumn("_rn", F.row_number().over(by_pattern))
-        .where(F.col("_rn") <= k)
-        .select("pattern", F.col("phone").alias("n_phone"), F.col("label").alias("n_label"))
-        .withColumn("n_ny", _non_null(F.col("pattern")))
-    )
+def nearest_patterns(queries: DataFrame, reps: DataFrame, k: int) -> DataFrame:
+    """(q, n_phone, n_label, d2): the ``k`` nearest of ``reps`` for each pattern
+    ``q``, searched by a growing number of differing attributes.
 
-    def vote(votes: str, n: str) -> F.Column:
-        return F.when(2 * F.col(votes) > F.col(n), 1.0).otherwise(0.0).alias("prediction")
+    Patterns that differ in ``m`` attributes agree in all others, so they meet in
+    a join on those. Of the rows that agree there and have the same nulls among
+    the ``m``, only the ``k`` with the lowest phones can be neighbours, as none of
+    the others is nearer. So a pattern meets a fixed number of rows at each step,
+    however many customers there are. A pattern is done when its ``k``-th
+    neighbour is nearer than anything that differs in one more attribute.
+    """
+    done, found = [], None
+    for differing in range(1, len(D.MODEL_FEATURES) + 1):
+        lowest = Window.partitionBy("s.out", "s.kept", "s.blank").orderBy("n_phone")
+        index = reps.select("pattern", "n_phone", "n_label", F.explode(_subsets(F.col("pattern"), differing)).alias("s"))
+        index = index.withColumn("_rn", F.row_number().over(lowest)).where(F.col("_rn") <= k).select("s.out", "s.kept", "pattern", "n_phone", "n_label")
+        asked = queries.select("q", F.explode(_subsets(F.col("q"), differing)).alias("s")).select("q", "s.out", "s.kept")
+        met = asked.join(index, ["out", "kept"]).select("q", "n_phone", "n_label", _sq_distance(F.col("q"), F.col("pattern")).alias("d2"))
+        if found is not None:
+            met = met.unionByName(found.join(queries, "q", "left_semi"))
+        place = F.row_number().over(Window.partitionBy("q").orderBy("d2", "n_phone"))
+        found = met.distinct().withColumn("_r", place).where(F.col("_r") <= k).drop("_r").checkpoint()
+        settled = found.groupBy("q").agg(F.count(F.lit(1)).alias("_n"), F.max("d2").alias("_far")).where((F.col("_n") == k) & (F.col("_far") <= differing))
+        done.append(found.join(settled, "q", "left_semi"))
+        queries = queries.join(settled, "q", "left_anti").checkpoint()
+        if queries.isEmpty():
+            break
+    return reduce(DataFrame.unionByName, [*done, found.join(queries, "q", "left_semi")])
 
-    settled = (
-        reps.groupBy(F.col("pattern").alias("q"))
-        .agg(F.sum("n_label").alias("_votes"), F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") >= k)
-        .select("q", vote("_votes", "_n"))
-    )
-    queries = (
-        data.select(F.col("pattern").alias("q"))
-        .distinct()
-        .join(settled.select("q"), "q", "left_anti")
-        .withColumn("nq", _non_null(F.col("q")))
-    )
 
-    rep_tokens = reps.select("n_phone", "n_label", "n_ny", F.posexplode("pattern").alias("pos", "lvl")).where("lvl >= 0")
-    q_tokens = queries.select("q", "nq", F.posexplode("q").alias("pos", "lvl")).where("lvl >= 0")
-    shared = (
-        q_tokens.join(rep_tokens, ["pos", "lvl"])
-        .groupBy("q", "nq", "n_phone", "n_label", "n_ny")
-        .agg(F.count(F.lit(1)).alias("m"))
-        .select("q", "n_phone", "n_label", (F.col("nq") + F.col("n_ny") - 2 * F.col("m")).alias("d2"))
-    )
+def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
+    """Exact k-NN vote with Euclidean distance, ties by lower phone.
 
-    sparsest = reps.orderBy("n_ny", "n_phone").limit(k).collect()
-    fallback = F.array(
-        *[
-            F.struct(F.lit(r.n_phone).alias("n_phone"), F.lit(r.n_label).alias("n_label"), F.array(*[F.lit(int(v)) for v in r.pattern]).alias("p"))
-            for r in sparsest
-        ]
-    )
-    far = (
-        queries.select("q", F.explode(fallback).alias("g"))
-        .select("q", "g.n_phone", "g.n_label", _sq_distance(F.col("q"), F.col("g.p")).alias("d2"))
-    )
-    cands = shared.unionByName(far).dropDuplicates(["q", "n_phone"])
-    nearest = (
-        cands.withColumn("_r", F.row_number().over(Window.partitionBy("q").orderBy("d2", "n_phone")))
-        .where(F.col("_r") <= k)
-        .groupBy("q")
-        .agg(F.sum("n_label").alias("_votes"), F.count(F.lit(1)).alias("_n"))
-        .select("q", vote("_votes", "_n"))
-        .unionByName(settled)
-    )
-    return data.join(nearest, data["pattern"] == nearest["q"], "left")
+    Customers with equal attributes have the same neighbours, and of equal
+    training rows only the ``k`` with the lowest phones can be among them. So
+    the work is over distinct patterns, never over pairs of customers. A pattern
+    that at least ``k`` training rows have is settled by these: they lie at
+    distance 0. The others are searched for (see ``nearest_patterns``).
+    """
+    ensure_checkpoint_dir(enc.data.sparkSession)
+    data = enc.data.withColumn("pattern", _pattern(enc))
+    by_pattern = Window.partitionBy("pattern").orderBy("phone")
+    first = _train(data).withColumn("_rn", F.row_number().over(by_pattern)).where(F.col("_rn") <= k)
+    reps = first.select("pattern", F.col("phone").alias("n_phone"), F.col("label").alias("n_label")).checkpoint()
+    common = reps.groupBy(F.col("pattern").alias("q")).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select("q")
+    own = reps.withColumnRenamed("pattern", "q")
+    rare = data.select(F.col("pattern").alias("q")).distinct().join(common, "q", "left_anti").checkpoint()
+    equal = own.join(rare, "q", "left_semi").withColumn("d2", F.lit(0))
+    near = nearest_patterns(rare, reps, k).unionByName(equal).distinct()
+    place = F.row_number().over(Window.partitionBy("q").orderBy("d2", "n_phone"))
+    nearest = near.withColumn("_r", place).where(F.col("_r") <= k).select("q", "n_label")
+    votes = _vote(nearest.unionByName(own.join(common, "q", "left_semi").select("q", "n_label")))
+    return data.join(votes, data["pattern"] == votes["q"], "left")
 
 
 # --- random Fourier features for the RBF kernel --------------------------------
