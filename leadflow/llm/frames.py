@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 #: A table of at most this many short rows may be sent to every executor.
 BROADCAST_ROWS = 500_000
@@ -41,19 +42,22 @@ def without(docs: DataFrame, keys: DataFrame, id_col: str, text_col: str) -> Dat
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_col: str, rows: int, chars: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> list[tuple[str, int]]:
-    """(text, label) of at most ``rows`` labelled documents, for fitting a
-    model on Spark's driver.
+    """(text, label) of labelled documents, for fitting a model on Spark's driver:
+    at most ``rows``, with ``chars`` characters in all.
 
-    The ids are chosen by hash from all labels, so reruns agree. Texts longer
-    than ``chars`` characters aren't fitted on, which bounds the sample to
-    ``rows * chars`` characters. Labels other than 0 and 1 are ignored.
+    Ids are taken by hash, so reruns agree and texts of any length are among
+    them. Labels other than 0 and 1 are ignored.
     """
-    chosen = (
-        labels.where(F.col(label_col).isin(0, 1))
-        .select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
-        .orderBy(F.xxhash64("_id"), "_id", "_label")
-        .limit(rows)
-    )
-    short = docs.where(F.length(text_col) <= chars).select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text"))
-    found = short.join(F.broadcast(chosen), "_id").orderBy(F.xxhash64("_id"), "_id", "_text").limit(rows)
+    by_hash = [F.xxhash64("_id"), "_id"]
+    labelled = labels.where(F.col(label_col).isin(0, 1)).select(F.col(id_col).alias("_id"), F.col(label_col).cast("int").alias("_label"))
+    chosen = labelled.orderBy(*by_hash, "_label").limit(rows)
+    texts = docs.select(F.col(id_col).alias("_id"), F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
+    sizes = texts.join(F.broadcast(chosen), "_id").select("_id", F.length("_text").alias("size")).orderBy(*by_hash, "size").limit(rows)
+    kept, left = set(), chars
+    for key, size in sizes.collect():
+        if size <= left:
+            kept.add(key)
+            left -= size
+    within = docs.sparkSession.createDataFrame([(key,) for key in kept], StructType([StructField("_id", docs.schema[id_col].dataType)]))
+    found = texts.join(F.broadcast(chosen.join(within, "_id")), "_id").orderBy(*by_hash, "_text").limit(rows)
     return [(r["_text"], r["_label"]) for r in found.select("_text", "_label").collect()]

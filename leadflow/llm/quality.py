@@ -104,8 +104,8 @@ def quality(text: Column, fitted: Chain | None) -> Column:
     return score(text)
 
 
-#: Labelled documents to fit on, and the longest of them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 20_000
+#: Labelled documents to fit on, and characters in all of them.
+SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 20_000_000
 #: Documents from here on count as good.
 THRESHOLD = 0.3
 

@@ -34,8 +34,13 @@ K, S = 3, 1
 SPAN_BITS = 9
 
 
+#: Scripts that are written without spaces: Thai, Lao, Burmese and Khmer, then
+#: Chinese and Japanese. Each of their characters is a word.
+UNSPACED = r"\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u2E80-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+
+
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(rf"[^\x20\x09-\x0D{UNSPACED}]+|[{UNSPACED}]"), F.lit(0))
 
 
 def bound(value: Column, use: Callable[[Column], Column]) -> Column:

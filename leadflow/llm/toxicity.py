@@ -12,9 +12,11 @@ one after another, each rewriting what the one before it wrote:
 
 What they leave is a count per pattern (a plain insult, an aimed threat, a
 denied insult and so on). A document's score is the logistic function of the
-weighted counts. The weights start from the grammar's own and move to what
-the labelled sample supports. Slurs are learned from it too, as word beginnings
-that pile up in toxic texts and not in others.
+weighted counts. Insults, threats and slurs each have a weight, of which an aimed
+one carries more and a denied or quoted one little. The weights start from the
+grammar's own and move to what the labelled sample supports, and so does every
+pattern with them. Slurs are learned from it too, as word beginnings that pile up
+in toxic texts and not in others.
 
 Edge cases: null, empty and blank texts have no clause and get the score of a
 text without matches, as do texts in which nothing matches; equal texts score
@@ -24,7 +26,7 @@ alike; without labels the grammar's own word lists and weights apply.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property
@@ -46,14 +48,14 @@ WORDS = {
     "negation": "not never no isn't aren't wasn't don't nicht kein keine nie pas jamais nunca tampoco",
     "report": "said says wrote called claims quoted sagte schrieb nannte dit écrit appelé dijo escribió llamó",
 }
-#: Weight of each pattern in the log-odds, before labels are seen.
-PATTERNS = {
-    "insult": 4.0, "threat": 3.0, "aimed insult": 5.0, "aimed threat": 5.0,
-    "denied insult": 1.0, "denied threat": 0.5, "quoted insult": 1.5, "quoted threat": 1.0,
-    "slur": 1.5, "aimed slur": 2.0, "denied slur": 0.5, "quoted slur": 0.5,
-}
-#: The symbols that patterns are about.
-MATCHES = ("insult", "threat", "slur")
+#: The symbols that patterns are about, with their weight in the log-odds
+#: before labels are seen.
+MATCHES = {"insult": 4.0, "threat": 4.0, "slur": 1.5}
+#: What a clause makes of that weight: as it is, aimed at someone, denied or quoted.
+CLAUSES = {"": 1.0, "aimed ": 1.25, "denied ": 0.2, "quoted ": 0.35}
+PATTERNS = {clause + match: (match, factor) for clause, factor in CLAUSES.items() for match in MATCHES}
+#: How much of each match's weight a pattern carries.
+SHARES = np.array([[factor * (match == own) for match in MATCHES] for own, factor in PATTERNS.values()])
 BIAS = -3.0
 #: Words over which a target or a negation reaches.
 REACH = 3
@@ -67,11 +69,11 @@ HEAD = re.compile(r"([^\W\d_]{1,%d})[^\W\d_]*" % STEMS[0])
 
 @dataclass(frozen=True)
 class Grammar:
-    """Symbols by word and by word beginning, pattern weights and bias."""
+    """Symbols by word and by word beginning, weights of matches and bias."""
 
     words: dict[str, str] = field(default_factory=lambda: {w: s for s, ws in WORDS.items() for w in ws.split()})
     stems: frozenset[str] = frozenset()
-    weights: tuple[float, ...] = tuple(PATTERNS.values())
+    weights: tuple[float, ...] = tuple(MATCHES.values())
     bias: float = BIAS
 
     @cached_property
@@ -134,22 +136,27 @@ def patterns(text: str | None, grammar: Grammar) -> np.ndarray:
     return np.array([counts[p] for p in PATTERNS], dtype=float)
 
 
+def evidence(counts: np.ndarray) -> np.ndarray:
+    """What the patterns say for each match. Those of one pattern add up by
+    their logarithm, so length matters little."""
+    return np.log2(1 + counts) @ SHARES
+
+
 def probability(counts: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
-    """Matches of one pattern add up by their logarithm, so length matters little."""
-    return 1 / (1 + np.exp(-np.clip(np.log2(1 + counts) @ weights + bias, -30, 30)))
+    return 1 / (1 + np.exp(-np.clip(evidence(counts) @ weights + bias, -30, 30)))
 
 
-def learned_stems(sample: Iterable[tuple[str, int]], known: Grammar, forms: int = 8, texts: int = 3) -> frozenset[str]:
+def learned_stems(sample: Iterable[tuple[str, int]], known: Grammar, texts: int = 3) -> frozenset[str]:
     """Word beginnings that mark toxic texts.
 
     A text is marked by one if two or more of its words start with it; a
     single word may do so by chance. One is taken if it marks at least
-    ``texts`` toxic texts and more than twice as many as clean ones, and if
-    ``forms`` different words in toxic texts start with it. The one that marks
-    most is taken first and its texts are set aside, so that words which only
-    stand beside a slur, as in copies of a text, explain nothing any more.
+    ``texts`` toxic texts and more than twice as many as clean ones. The one that
+    marks most is taken first and its texts are set aside, so that words which
+    only stand beside a slur, as in copies of a text, explain nothing any more.
+    Texts in which known words match are set aside from the start.
     """
-    marked, words, texts_of = (Counter(), Counter()), defaultdict(set), []
+    marked, texts_of = (Counter(), Counter()), []
     for text, label in sample:
         counts = Counter(WORD.findall(text.lower()))
         starts: Counter = Counter()
@@ -157,14 +164,12 @@ def learned_stems(sample: Iterable[tuple[str, int]], known: Grammar, forms: int
             for size in STEMS:
                 if len(word) >= size:
                     starts[word[:size]] += n
-                    if label:
-                        words[word[:size]].add(word)
         marks = {stem for stem, n in starts.items() if n > 1}
         marked[label].update(marks)
-        if label:
+        if label and not patterns(text, known).any():
             texts_of.append(marks)
     clean, toxic = marked
-    able = {t for t in toxic if toxic[t] > 2 * clean[t] and len(words[t]) >= forms and known.symbol(t) not in MATCHES}
+    able = {t for t in toxic if toxic[t] > 2 * clean[t] and known.symbol(t) not in MATCHES}
     taken, left = set(), [marks & able for marks in texts_of]
     while left:
         counts = Counter(stem for marks in left for stem in marks)
@@ -185,9 +190,9 @@ def fit(sample: list[tuple[str, int]], rounds: int = 300) -> Grammar:
     grammar = Grammar(stems=learned_stems(sample, own))
     x = np.array([patterns(text, grammar) for text, _ in sample])
     y = np.array([label for _, label in sample], dtype=float)
-    prior = np.array([*PATTERNS.values(), BIAS])
+    prior = np.array([*MATCHES.values(), BIAS])
     w = prior.copy()
-    design = np.column_stack([np.log2(1 + x), np.ones(len(x))])
+    design = np.column_stack([evidence(x), np.ones(len(x))])
     for _ in range(rounds):
         p = probability(x, w[:-1], w[-1])
         slope = design.T @ (p - y) + (w - prior)
@@ -210,8 +215,8 @@ def toxicity(text: Column, grammar: Grammar) -> Column:
     return score(text)
 
 
-#: Labelled documents to fit on, and the longest of them in characters.
-SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 20_000
+#: Labelled documents to fit on, and characters in all of them.
+SAMPLE_ROWS, SAMPLE_CHARS = 8_000, 20_000_000
 #: Scores from here on count as toxic.
 THRESHOLD = 0.3
 

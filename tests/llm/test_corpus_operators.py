@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from leadflow.llm import decontamination, licenses, mixing, personal_data, quality, repeats, simhash, syncmers, toxicity, warc
+from leadflow.llm import decontamination, frames, licenses, mixing, personal_data, quality, repeats, simhash, syncmers, toxicity, warc
 from leadflow.llm.suffix_array import suffix_array
 
 
@@ -147,6 +147,28 @@ def test_clauses_count_not_words():
     assert score("she said you are an idiot") < score("you are an idiot")
 
 
+def test_clauses_still_count_after_fitting():
+    """Made-up texts: toxic ones insult with a known word or with one unknown word."""
+    rng = random.Random(7)
+    filler = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(30))
+    sample = [(f"{filler()}. idiot! {filler()}", 1) for _ in range(60)] + [(f"{filler()}. zorgle, zorgle! {filler()}", 1) for _ in range(60)]
+    grammar = toxicity.fit(sample + [(filler(), 0) for _ in range(600)])
+    score = lambda t: toxicity.probability(toxicity.patterns(t, grammar), np.array(grammar.weights), grammar.bias)
+    for word in ("an idiot", "zorgle"):
+        aimed, plain = score(f"you are {word}"), score(f"such {word}")
+        denied, quoted = score(f"you are not {word}"), score(f"she said you are {word}")
+        assert aimed > plain > 0.3 > quoted > denied > score("hello"), word
+
+
+def test_long_texts_are_in_the_sample(spark):
+    docs = spark.createDataFrame([(i, "w " * (50_000 if i % 5 == 0 else 5)) for i in range(50)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 3) for i in range(50)], "doc_id long, toxic int")
+    sample = frames.labelled_sample(docs, labels, "toxic", 1000, 350_000)
+    assert sum(len(text) for text, _ in sample) <= 350_000 and sum(len(text) > 10 for text, _ in sample) == 3
+    assert {label for _, label in sample} == {0, 1} and len(sample) == 30
+    assert len(frames.labelled_sample(docs, labels, "toxic", 10, 10**9)) == 10
+
+
 @pytest.mark.parametrize("module, query, label", [(toxicity, "toxicity_scores", "toxic"), (quality, "quality_scores", "quality")])
 def test_held_out_labels_are_predicted(spark, small_dir, module, query, label):
     folder = os.path.join(os.path.dirname(small_dir), "sf0.1")
@@ -234,6 +256,16 @@ def test_fingerprints_tell_the_shared_part(spark):
     assert (same, other, empty, unlike, short) == (1, 0, 1, 0, 1) and 0.3 < half < 0.7
 
 
+def test_fingerprints_of_texts_without_spaces(spark):
+    rng = random.Random(6)
+    text = lambda: "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(2000))
+    a, b = text(), text()
+    row = spark.createDataFrame([(a, a[:1000] + b[:1000], b)], "a string, half string, b string").select(
+        *[syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col(c))) for c in ("half", "b")]
+    ).first()
+    assert row[0] == pytest.approx(0.5, abs=0.02) and row[1] == 0
+
+
 def test_fingerprints_find_a_short_passage_in_long_texts(spark):
     rng = random.Random(5)
     words = lambda n: ["".join(rng.choices("abcdefghij", k=6)) for _ in range(n)]
