@@ -246,6 +246,35 @@ def test_headers_of_source_files_are_notices(spark):
     assert {r.doc.doc_id: [(n.label, n.start) for n in r.notices] for r in found} == {1: [("gpl-3", 6)], 2: [("gpl-2", 6)], 3: [("gpl-2", 6)]}
 
 
+def test_changed_license_texts_get_their_label(spark):
+    """Every ninth word of a template is changed, and words are put in; phrases that a license needs are left alone."""
+    docs, rng = [], random.Random(9)
+    for i, (label, phrases, text) in enumerate(licenses.TEMPLATES):
+        kept = {w for phrase in phrases for w in phrase.split()}
+        words = [w if w in kept or at % 9 else "changed" for at, w in enumerate(text.split())]
+        at = len(words) * 3 // 4
+        docs.append((i, "Some code. " * 20 + " ".join(words[:at] + ["and", "more"] + words[at:]) + " end"))
+        shuffled = text.split()
+        rng.shuffle(shuffled)
+        docs.append((100 + i, " ".join(shuffled)))
+    found = {r.doc.doc_id: {(n.label, n.start) for n in r.notices if n.phrase == "template"} for r in licenses.with_notices(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    for i, (label, *_) in enumerate(licenses.TEMPLATES):
+        assert {name for name, _ in found[i]} == {label} and all(abs(start - 40) <= licenses.SHIFT for _, start in found[i]), label
+        assert found[100 + i] == set()
+
+
+def test_plain_phrases_equal_a_search_in_every_place(spark):
+    rng = random.Random(10)
+    pieces = "under the mit license|apache license version 2|cc by nc|cc|by|nc|the mit|license|Apache|version|2|é|under".split("|")
+    texts = [rng.choice([" ", ", ", "-"]).join(rng.choices(pieces, k=rng.randint(0, 25))) for _ in range(300)]
+    want = {}
+    for i, text in enumerate(texts):
+        words = re.findall(licenses.WORD, text.lower())
+        want[i] = Counter((p, s) for p in licenses.PLAIN for s in range(len(words)) if words[s : s + len(p.split())] == p.split())
+    rows = licenses.with_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc.doc_id: Counter((n.phrase, n.start) for n in r.notices if n.phrase in licenses.PLAIN) for r in rows} == want
+
+
 def test_fingerprints_tell_the_shared_part(spark):
     rng = random.Random(4)
     text = lambda: " ".join("".join(rng.choices("abcdefghij", k=6)) for _ in range(400))
