@@ -76,27 +76,28 @@ def vectors(docs: DataFrame, places: dict[bytes, int], id_col: str, text_col: st
 class Shard:
     """Documents as rows of a matrix of what each term is worth in them."""
 
-    def __init__(self, docs: pd.DataFrame, weights: np.ndarray, count: int, total: int):
+    def __init__(self, docs: pd.DataFrame, weights: np.ndarray, beside: dict[int, np.ndarray], count: int, total: int):
         rows = np.repeat(np.arange(len(docs)), docs["terms"].str.len())
         times = np.concatenate(docs["counts"].to_list()).astype(np.int64)
         evened = 50 + 50 * docs["length"].to_numpy() * count // total
         self.values = np.zeros((len(docs), len(weights)), np.float32)
         self.values[rows, np.concatenate(docs["terms"].to_list()).astype(np.int64)] = 1_000_000_000 * times // (1000 * times + 20 * evened[rows])
         self.most = self.values.max(axis=0) * weights
-        self.weights, self.lists, self.held = weights, {}, 0
+        self.beside, self.weights, self.lists, self.held = beside, weights, {}, 0
         sketch = self.values @ (np.random.default_rng(0).normal(size=(len(weights), SKETCH)) * weights[:, None]).astype(np.float32)
         self.sketch = sketch / np.maximum(np.linalg.norm(sketch, axis=1, keepdims=True), 1e-9)
 
     def postings(self, term: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Documents with a term, block by block, the sizes of the blocks, and
-        their summaries. Each document is in the block whose centre is nearest."""
+        their summaries over the terms that are asked for beside this one. Each
+        document is in the block whose centre is nearest."""
         if term not in self.lists:
             rows = np.flatnonzero(self.values[:, term])
             block = (self.sketch[rows] @ self.sketch[rows[::BLOCK]].T).argmax(axis=1)
             rows = rows[np.argsort(block, kind="stable")]
             sizes = np.bincount(block)
             sizes = sizes[sizes > 0]
-            summaries = np.maximum.reduceat(self.values[rows], np.cumsum(sizes) - sizes)
+            summaries = np.maximum.reduceat(self.values[np.ix_(rows, self.beside[term])], np.cumsum(sizes) - sizes)
             if self.held > CELLS:
                 self.lists, self.held = {}, 0
             self.lists[term], self.held = (rows, sizes, summaries), self.held + summaries.size
@@ -113,7 +114,7 @@ class Shard:
             if reach < floor:
                 break
             rows, sizes, summaries = self.postings(term)
-            rows = rows[np.repeat(summaries[:, wanted] @ weights >= floor, sizes)]
+            rows = rows[np.repeat(summaries[:, np.searchsorted(self.beside[term], wanted)] @ weights >= floor, sizes)]
             rows = rows[scored[rows] < 0]
             scored[rows] = self.values[np.ix_(rows, wanted)] @ weights
             reached = np.concatenate([known, scored[scored >= floor]])
@@ -128,12 +129,14 @@ def rankings(batches: Iterator[pd.DataFrame], items: list[np.ndarray], floors: l
     """The ``k`` best documents of ``batches`` for every item, as (item, score,
     id, missing)."""
     found: list[list] = [[] for _ in items]
+    sought = pd.DataFrame({"term": items, "item": items}).explode("term").groupby("term")["item"]
+    beside = sought.agg(lambda of: np.unique(np.concatenate(of.to_list()))).to_dict()
     for batch in batches:
         batch = batch[batch["terms"].str.len() > 0].sort_values(["missing", "id"])
         step = max(1, CELLS // max(1, len(weights)))
         for at in range(0, len(batch), step):
             docs = batch[at : at + step]
-            shard, ids, missing = Shard(docs, weights, count, total), docs["id"].to_numpy(), docs["missing"].to_numpy()
+            shard, ids, missing = Shard(docs, weights, beside, count, total), docs["id"].to_numpy(), docs["missing"].to_numpy()
             for i, wanted in enumerate(items):
                 rows, scores = shard.best(wanted, np.array([-f[0] for f in found[i]]), floors[i], k)
                 found[i] = sorted(found[i] + list(zip(-scores, missing[rows], ids[rows])))[:k]
