@@ -100,11 +100,10 @@ def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     model = est.fit(_train(enc.data))
     imp = model.featureImportances.toArray()
     slots = enc.slot_names()
-    order = {f: i for i, f in enumerate(enc.features)}
-    rows = [(f, lvl, float(imp[j]), order[f]) for j, (f, lvl) in enumerate(slots)]
-    df = spark.createDataFrame(rows, "feature string, level string, importance double, _fo int")
-    w = Window.orderBy(F.col("importance").desc(), F.col("_fo"), F.col("level"))
-    return df.withColumn("rank", F.row_number().over(w)).drop("_fo")
+    rows = [(f, lvl, float(imp[j])) for j, (f, lvl) in enumerate(slots)]
+    df = spark.createDataFrame(rows, "feature string, level string, importance double")
+    w = Window.orderBy(F.col("importance").desc(), "feature", "level")
+    return df.withColumn("rank", F.row_number().over(w))
 
 
 PROFILE_NUMERIC = ("age_value", "n_sessions", "n_hits", "total_session_seconds", "mean_session_seconds", "n_product_hits", "product_seconds")

@@ -46,6 +46,7 @@ from leadflow.session import ensure_checkpoint_dir
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEED = 42
+BOOSTING_ROUNDS = 200
 MODEL_NAMES = {
     "knn": "KNN",
     "logistic_regression": "Logistic Regression",
@@ -250,7 +251,7 @@ def predict(name: str, enc: Encoded) -> DataFrame:
         est = RandomForestClassifier(numTrees=100, maxDepth=5, impurity="gini", featureSubsetStrategy="sqrt", seed=SEED)
         return _out(_fit_score(est, data), with_probability=True)
     if name == "gradient_boosting":
-        est = GBTClassifier(maxIter=200, maxDepth=5, stepSize=0.05, lossType="logistic", seed=SEED, checkpointInterval=10)
+        est = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=5, stepSize=0.05, lossType="logistic", seed=SEED, checkpointInterval=10)
         return _out(_fit_score(est, data))
     if name == "naive_bayes":
         return _out(_fit_score(NaiveBayes(modelType="gaussian"), data))

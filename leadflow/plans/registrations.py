@@ -15,6 +15,7 @@ from leadflow.functions.columns import half_up_pct
 from leadflow.operators import clean, dedup, profile, rates
 from leadflow.operators.crosstab import crosstab_margins
 from leadflow.plans import domain as D
+from leadflow.session import ensure_checkpoint_dir
 from leadflow.sources.tables import read_table
 
 CLEAN_COLUMNS = (
@@ -22,6 +23,9 @@ CLEAN_COLUMNS = (
     "attended", "city", "session_date", "weekday", "venue",
 )
 
+#: What the cleaned columns and the reports are made of.
+FILLED_COLUMNS = ("row_id", "registered_on", "variation", "name", "phone", "email", "session_raw", "salary_band", "occupation", "channel", "attended")
+
 
 def load(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "registrations")
@@ -69,8 +73,13 @@ def finish(stage4: DataFrame) -> DataFrame:
 
 
 def clean_full(raw: DataFrame) -> DataFrame:
-    """Cleaned registrants with every column (occupation included)."""
-    return finish(registrants(raw))
+    """Cleaned registrants with all columns that reports read.
+
+    Blank sessions are filled in two passes over the registrants. These are
+    written once before, so that de-duplication doesn't run twice.
+    """
+    ensure_checkpoint_dir(raw.sparkSession)
+    return finish(registrants(raw).select(*FILLED_COLUMNS).checkpoint())
 
 
 def clean_registrations(raw: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def test_importances_sum_to_one(spark, small_dir):
     assert sum(r.importance for r in rows) == pytest.approx(1)
     by_rank = sorted(rows, key=lambda r: r["rank"])
     assert [r["rank"] for r in by_rank] == list(range(1, len(rows) + 1))
-    assert all(a.importance >= b.importance for a, b in zip(by_rank, by_rank[1:]))
+    assert by_rank == sorted(rows, key=lambda r: (-r.importance, r.feature, r.level.encode()))
 
 
 def test_registrants_are_the_customers_who_registered(spark, small_dir):

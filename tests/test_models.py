@@ -105,6 +105,20 @@ def test_model_beats_baseline(spark, encoded, name):
     assert test.n_correct / test.n_rows >= majority - 0.01
 
 
+def test_boosting_and_comparison(spark, encoded, monkeypatch):
+    monkeypatch.setattr(M, "BOOSTING_ROUNDS", 5)
+    scored = M.all_predictions(encoded).persist()
+    customers = {r.phone: (r.split, int(r.label)) for r in encoded.data.collect()}
+    rows = scored.collect()
+    assert {(r.model, r.phone, r.split, r.label) for r in rows} == {(m, p, *c) for m in M.MODEL_NAMES.values() for p, c in customers.items()}
+    assert len(rows) == len(M.MODEL_NAMES) * len(customers)
+    for r in M.accuracy(scored).collect():
+        own = [x for x in rows if x.model == r.model and x.split == r.split]
+        assert (r.n_rows, r.n_correct) == (len(own), sum(x.label == x.prediction for x in own))
+        if r.model == M.MODEL_NAMES["gradient_boosting"]:
+            assert r.n_correct > 0.9 * r.n_rows  # 3% of labels are flipped
+
+
 def test_confusion_cells_sum_to_test_size(spark, encoded):
     pred = M.predict("logistic_regression", encoded).withColumn("model", F.lit("lr"))
     cells = M.confusion(pred).collect()
