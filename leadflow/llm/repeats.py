@@ -198,7 +198,7 @@ def covered(group: np.ndarray, left: list[bytes], right: list[bytes], length: in
 
 
 def covered_surroundings(around: DataFrame, length: int) -> DataFrame:
-    """(anchor, around, low, high) for ``around`` (anchor, around, again, left,
+    """(around, low, high) for ``around`` (anchor, around, again, left,
     right): how far repeated strings cover what lies before and after the
     anchor's start. ``again`` marks surroundings that are themselves repeated."""
 
@@ -209,7 +209,7 @@ def covered_surroundings(around: DataFrame, length: int) -> DataFrame:
         whole = batch["again"].to_numpy()
         low = np.where(whole, batch["left"].str.len(), low)
         high = np.where(whole, length // 2 + batch["right"].str.len(), high)
-        out = pd.DataFrame({"anchor": batch["anchor"], "around": batch["around"], "low": low, "high": high})
+        out = pd.DataFrame({"around": batch["around"], "low": low, "high": high})
         return out[out["high"] > 0]
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -226,7 +226,7 @@ def covered_surroundings(around: DataFrame, length: int) -> DataFrame:
             yield solve(pd.concat(kept, ignore_index=True))
 
     dealt = around.repartition("anchor").sortWithinPartitions("anchor")
-    return dealt.mapInPandas(read, "anchor long, around long, low long, high long")
+    return dealt.mapInPandas(read, "around long, low long, high long")
 
 
 def surroundings(rows: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
@@ -259,9 +259,9 @@ def repeated_spans(rows: DataFrame, length: int) -> DataFrame:
     wanted = kinds.withColumn("all", F.sum("times").over(Window.partitionBy("anchor"))).where("all > 1")
     wanted = wanted.select("row", "at", "anchor", "around", (F.col("times") > 1).alias("again"))
     found = covered_surroundings(surroundings(rows, wanted, length), length).checkpoint()
-    # Finding the anchors again costs less than keeping them.
-    placed = text_anchors(rows, length).select("row", "at", "anchor", "around")
-    spans = placed.join(found, ["anchor", "around"]).select("row", F.struct((F.col("at") - F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end")).alias("span"))
+    # Finding the anchors again costs less than keeping them. Equal surroundings have the same anchor.
+    placed = text_anchors(rows, length).select("row", "at", "around")
+    spans = placed.join(found, "around").select("row", F.struct((F.col("at") - F.col("low")).alias("start"), (F.col("at") + F.col("high")).alias("end")).alias("span"))
     return spans.groupBy("row").agg(F.collect_set("span").alias("spans"))
 
 
@@ -281,8 +281,8 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
     ``removed``, an array of maximal (start, end) in bytes."""
     ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce(F.col("doc")[text_col], F.lit(""))
-    rows = packed(docs).withColumn("row", F.xxhash64(F.col("doc")[id_col], text)).withColumn("text", text)
-    spans = repeated_spans(rows.select("row", "text"), length)
+    rows = packed(docs).withColumn("row", F.xxhash64(F.col("doc")[id_col], text))
+    spans = repeated_spans(rows.select("row", text.alias("text")), length)
 
     @F.pandas_udf("kept binary, removed array<struct<start:long,end:long>>")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
@@ -296,7 +296,7 @@ def without_repeats(docs: DataFrame, length: int = 400, id_col: str = "doc_id",
         return pd.DataFrame(out, columns=["kept", "removed"])
 
     joined = rows.join(spans, "row", "left")
-    return joined.select("doc", cut("text", "spans").alias("cut")).select("doc", "cut.kept", "cut.removed")
+    return joined.select("doc", cut(text, "spans").alias("cut")).select("doc", "cut.kept", "cut.removed")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
