@@ -336,6 +336,22 @@ def model_comparison(spark: SparkSession, base: str) -> DataFrame:
     return acc.where(F.col("split") == "test").select("model", "accuracy_pct")
 
 
+def registrants_only_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Test accuracy of the random forest on all customers, and on seminar
+    registrants only, each beside the share of the more common label."""
+
+    def scored(name: str, table: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return predict("random_forest", prepared(spark, base, table)).withColumn("training_set", F.lit(name))
+
+    is_test, bought = F.col("split") == "test", F.col("label") == 1
+    counts = scored("all customers", customers).unionByName(scored("registrants", registrant_customers)).groupBy("training_set").agg(
+        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"),
+        F.count_if(is_test & (F.col("label") == F.col("prediction"))).alias("n_correct"), F.count_if(is_test & bought).alias("_bought"),
+    )
+    majority = F.greatest("_bought", F.col("n_test") - F.col("_bought"))
+    return counts.withColumns({"accuracy_pct": half_up_pct("n_correct", "n_test"), "majority_pct": half_up_pct(majority, "n_test")}).drop("_bought")
+
+
 def registrant_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of every model fitted and tested on seminar registrants
     only, beside the share of the more common label. Customers who enrolled

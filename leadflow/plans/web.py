@@ -118,6 +118,41 @@ def product_page_report(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def visit_steps(hits: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
+    """(user_id, from_page, to_page) of every step within a visit, with steps
+    from ``(start)`` and to ``(end)``.
+
+    Hits are put in order within stretches of one gap, so a busy visitor is
+    spread over many tasks. Only the first and last hit of each stretch meet
+    those of the visitor's other stretches.
+    """
+    gap_us, us = gap_seconds * H.MICROS, F.unix_micros(F.col("ts").cast("timestamp"))
+    page = F.when(course_page() == "", "/").otherwise(course_page())
+    placed = H.identified(hits).select("user_id", "event_id", us.alias("_us"), F.floor(us / F.lit(gap_us)).alias("_stretch"), page.alias("page"))
+    inside, across = (Window.partitionBy(*keys).orderBy("_us", "event_id") for keys in (["user_id", "_stretch"], ["user_id"]))
+    placed = placed.withColumns({"_next": F.lead("page").over(inside), "_first": F.row_number().over(inside) == 1})
+    within = placed.where(F.col("_next").isNotNull()).select("user_id", F.col("page").alias("from_page"), F.col("_next").alias("to_page"))
+
+    near = lambda us: F.coalesce(F.abs(us - F.col("_us")) <= gap_us, F.lit(False))
+    edges = placed.where(F.col("_first") | F.col("_next").isNull()).withColumns({
+        "_begins": F.col("_first") & ~near(F.lag("_us").over(across)),
+        "_after": F.when(near(F.lead("_us").over(across)), F.lead("page").over(across)).otherwise("(end)"),
+    })
+    step = lambda start, end: F.struct(start.alias("from_page"), end.alias("to_page"))
+    steps = F.array_compact(F.array(
+        F.when(F.col("_begins"), step(F.lit("(start)"), F.col("page"))), F.when(F.col("_next").isNull(), step(F.col("page"), F.col("_after")))
+    ))
+    return within.unionByName(edges.select("user_id", F.inline(steps)))
+
+
+def page_flow(spark: SparkSession, base: str) -> DataFrame:
+    """How often visitors go from one page to another, and where visits begin and end."""
+    per_visitor = visit_steps(load_hits(spark, base)).groupBy("from_page", "to_page", "user_id").agg(F.count(F.lit(1)).alias("n"))
+    flow = per_visitor.groupBy("from_page", "to_page").agg(F.sum("n").alias("n_steps"), F.count(F.lit(1)).alias("n_visitors"))
+    leaving = F.sum("n_steps").over(Window.partitionBy("from_page"))
+    return flow.withColumn("share_pct", half_up_pct("n_steps", leaving))
+
+
 def approx_daily_visitors(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
     """HyperLogLog++ distinct visitors per UTC day (redeliveries cannot change it)."""
     h = load_hits(spark, base).where(F.col("user_id").isNotNull())

@@ -13,7 +13,7 @@ the same ``root`` it goes on where it stopped; without one it begins anew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leadflow.functions.columns import epoch_day, half_up_pct
@@ -29,6 +29,7 @@ FILES_PER_BATCH = 1000
 REACH = "n_visitors long, n_product_visitors long, reach_pct double, day date"
 SESSION_VERSIONS = "user_id long, session_start timestamp, session_end timestamp, n_hits long, n_product_hits long, day date, batch_id long"
 LONGEST = "seconds long, batch_id long"
+LATENESS = "days_late int, n_hits long, batch_id long"
 
 
 def hit_stream(spark: SparkSession, base: str, files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
@@ -147,3 +148,35 @@ def streaming_browse_sessions(spark: SparkSession, base: str, root: str | None =
     sink = SessionTable(spark, root)
     _run(hit_stream(spark, base, files).writeStream.foreachBatch(sink.merge), f"{root}/_checkpoint")
     return sink.table()
+
+
+class Lateness:
+    """How many days after their own day hits arrive, counted batch by batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.hits = HitMerger(spark, f"{root}/hits")
+        self.counts = f"{root}/counts"
+
+    def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self.hits.merge(batch, batch_id)
+        days = F.greatest(F.date_diff(epoch_day("received_at"), epoch_day("ts")), F.lit(0))
+        new = self.hits.new_in(batch_id).where(F.col("user_id").isNotNull())
+        counts = new.groupBy(days.alias("days_late")).agg(F.count(F.lit(1)).alias("n_hits"))
+        overwrite_partitions(counts.withColumn("batch_id", F.lit(batch_id)), self.counts, "batch_id")
+
+    def table(self) -> DataFrame:
+        """Hits by days late, and how many come later still: what a day's reach
+        lacks if it is final that many days after its first report."""
+        counts = read_landed(self.spark, self.counts, LATENESS).groupBy("days_late").agg(F.sum("n_hits").alias("n_hits"))
+        # One row for each number of days, so a single task can order them.
+        later = Window.orderBy(F.desc("days_late")).rowsBetween(Window.unboundedPreceding, -1)
+        missing = counts.withColumn("n_missing", F.coalesce(F.sum("n_hits").over(later), F.lit(0)))
+        return missing.withColumn("missing_pct", half_up_pct("n_missing", F.sum("n_hits").over(Window.partitionBy())))
+
+
+def hit_stream_lateness(spark: SparkSession, base: str, root: str | None = None, files: int = FILES_PER_BATCH) -> DataFrame:
+    root = root or fresh_dir(spark, "stream/lateness")
+    sink = Lateness(spark, root)
+    _run(hit_stream(spark, base, files).writeStream.foreachBatch(sink.merge), f"{root}/_checkpoint")
+    return sink.table()
