@@ -25,6 +25,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
+from itertools import groupby
 
 import numpy as np
 import pandas as pd
@@ -170,18 +172,25 @@ def rolling(words: list[int | None], length: int, base: int = 1_000_003, mod: in
 
 
 def tiled(item: list[int], text: list[int], least: int) -> int:
-    """How many words of ``item`` greedy tiles of ``least`` or more cover."""
+    """How many words of ``item`` greedy tiles of ``least`` or more cover. The
+    longest run is marked first; what it leaves of others waits for its turn."""
     item, text, covered = list(item), list(text), 0
     length = max(least, len(item) // 2)
     while True:
-        found = common_runs(item, text, length)
-        for n in sorted(found, reverse=True):
-            for start, at in found[n]:
-                if all(item[start : start + n]) and all(text[at : at + n]):
-                    item[start : start + n], text[at : at + n] = [None] * n, [GAP] * n
-                    covered += n
-        if found:
-            continue  # runs that a tile cut short are looked for again
+        waiting = [(-n, start, at) for n, places in common_runs(item, text, length).items() for start, at in places]
+        heapify(waiting)
+        while waiting:
+            less, start, at = heappop(waiting)
+            n = -less
+            free = [i for i in range(n) if item[start + i] and text[at + i]]
+            if len(free) == n:
+                item[start : start + n], text[at : at + n] = [None] * n, [GAP] * n
+                covered += n
+                continue
+            for _, part in groupby(enumerate(free), lambda x: x[1] - x[0]):
+                left = [i for _, i in part]
+                if len(left) >= length:
+                    heappush(waiting, (-len(left), start + left[0], at + left[0]))
         if length == least:
             return covered
         length = max(least, length // 2)
