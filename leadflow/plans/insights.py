@@ -15,7 +15,7 @@ from leadflow.functions.columns import half_up_pct
 from leadflow.plans import domain as D
 from leadflow.plans.customers import customers, load_profiles
 from leadflow.plans.features import split_expr
-from leadflow.plans.models import SEED, _out, _train, prepared
+from leadflow.plans.models import SEED, _out, _train, encoded, fit_forest, kinds, prepared
 from leadflow.plans.web import browse_features, load_hits
 from leadflow.session import ensure_checkpoint_dir, fresh_dir
 
@@ -95,10 +95,9 @@ def tree_segments(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_importance(spark: SparkSession, base: str) -> DataFrame:
     """Mean impurity decrease of each indicator in the 100-tree forest."""
-    enc = prepared(spark, base)
-    est = RandomForestClassifier(numTrees=100, maxDepth=5, impurity="gini", featureSubsetStrategy="sqrt", seed=SEED)
-    model = est.fit(_train(enc.data))
-    imp = model.featureImportances.toArray()
+    enc = encoded(spark, base)
+    total = sum(tree.featureImportances.toArray() for tree in fit_forest(kinds(enc)))
+    imp = total / (total.sum() or 1.0)
     slots = enc.slot_names()
     rows = [(f, lvl, float(imp[j])) for j, (f, lvl) in enumerate(slots)]
     df = spark.createDataFrame(rows, "feature string, level string, importance double")

@@ -1,8 +1,13 @@
 """Eight classifier families that predict purchase, and their evaluation.
 
-All models train on one persisted train split and score every customer.
-MLlib fits them with distributed aggregation. Two families are not in MLlib
-and are built from Spark operations:
+Customers have a handful of categorical attributes, so many are of the same
+kind: equal in all of them. Models are fitted on one row for each kind and label,
+weighted by its number of customers, which gives the same loss, counts and
+splits as a row for each customer. They score each kind once, and every customer
+gets the prediction of their kind.
+
+MLlib fits the models with distributed aggregation. Two families are not in
+MLlib and are built from Spark operations:
 
 * k-nearest neighbours by joins over distinct feature patterns (exact);
 * an RBF-kernel SVM as a linear SVM over random Fourier features
@@ -27,6 +32,7 @@ from pyspark.ml.classification import (
     LinearSVC,
     LogisticRegression,
     NaiveBayes,
+    RandomForestClassificationModel,
     RandomForestClassifier,
 )
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -36,10 +42,11 @@ from pyspark.sql.functions import pandas_udf
 
 from leadflow.functions.columns import half_up_pct
 from leadflow.plans import domain as D
-from leadflow.plans.customers import customers, registrant_customers
+from leadflow.plans.customers import customers, customers_by_origin, registrant_customers
 from leadflow.plans.features import Encoded, encode
+from leadflow.plans.rebuild import stored
 from leadflow.sources.tables import read_table
-from leadflow.session import ensure_checkpoint_dir
+from leadflow.session import ensure_checkpoint_dir, fresh_dir
 
 # Functions of this module run inside Python workers; ship them with the task
 # instead of requiring the package to be installed on every executor.
@@ -47,6 +54,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SEED = 42
 BOOSTING_ROUNDS = 200
+FOREST_TREES = 100
 MODEL_NAMES = {
     "knn": "KNN",
     "logistic_regression": "Logistic Regression",
@@ -64,7 +72,7 @@ ROWS_PER_PART = 100_000
 
 def prepared(spark: SparkSession, base: str, table: Callable[[SparkSession, str], DataFrame] = customers) -> Encoded:
     """Encoded customers of ``table`` with lineage cut by checkpoints in the shared
-    checkpoint folder, so every model reads the same materialized rows.
+    checkpoint folder, for models fitted on a row for each customer.
 
     The customer table is built once, hash-partitioned by phone into as many
     parts as its inputs' rows call for, whatever the cluster, and sorted within
@@ -84,10 +92,33 @@ def prepared(spark: SparkSession, base: str, table: Callable[[SparkSession, str]
     return Encoded(data, enc.features, enc.levels)
 
 
+def with_double_label(enc: Encoded) -> Encoded:
+    return Encoded(enc.data.withColumn("label", F.col("label").cast("double")), enc.features, enc.levels)
+
+
+def encoded(spark: SparkSession, base: str, table: Callable[[SparkSession, str], DataFrame] = customers) -> Encoded:
+    """Encoded customers of ``table``, which is stored once. Encoding is cheap, and
+    few steps read every customer, so it runs as they do."""
+    attributes = table(spark, base).select("phone", *D.MODEL_FEATURES, "bought")
+    return with_double_label(encode(stored(attributes, fresh_dir(spark, "customers"))))
+
+
 def _train(data: DataFrame) -> DataFrame:
     return data.where(F.col("split") == "train")
 
 
+def kinds(enc: Encoded) -> DataFrame:
+    """(pattern, features, split, label, n): the number of customers of each
+    kind, split and label, stored in a fixed order."""
+    counts = enc.data.groupBy(_pattern(enc).alias("pattern"), "features", "split", "label").agg(F.count(F.lit(1)).alias("n"))
+    return stored(counts.orderBy("pattern", "split", "label"), fresh_dir(enc.data.sparkSession, "kinds"))
+
+
+def by_customer(enc: Encoded, scored: DataFrame) -> DataFrame:
+    """The predictions for each kind, given to its customers."""
+    return enc.data.select("phone", "split", "label", _pattern(enc).alias("pattern")).join(scored, "pattern", "left")
+
+
 def _out(scored: DataFrame, with_probability: bool = False) -> DataFrame:
     cols = [
         "phone",
@@ -166,8 +197,9 @@ def nearest_patterns(queries: DataFrame, reps: DataFrame, k: int) -> DataFrame:
     return reduce(DataFrame.unionByName, [*done, found.join(queries, "q", "left_semi")])
 
 
-def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
-    """Exact k-NN vote with Euclidean distance, ties by lower phone.
+def knn_votes(enc: Encoded, k: int = 3) -> DataFrame:
+    """(pattern, prediction): exact k-NN vote with Euclidean distance, ties by
+    lower phone.
 
     Customers with equal attributes have the same neighbours, and of equal
     training rows only the ``k`` with the lowest phones can be among them. So
@@ -188,7 +220,12 @@ def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("q").orderBy("d2", "n_phone"))
     nearest = near.withColumn("_r", place).where(F.col("_r") <= k).select("q", "n_label")
     votes = _vote(nearest.unionByName(own.join(common, "q", "left_semi").select("q", "n_label")))
-    return data.join(votes, data["pattern"] == votes["q"], "left")
+    return votes.withColumnRenamed("q", "pattern")
+
+
+def knn_predict(enc: Encoded, k: int = 3) -> DataFrame:
+    """Every customer with the vote of their nearest neighbours."""
+    return by_customer(enc, knn_votes(enc, k))
 
 
 # --- random Fourier features for the RBF kernel --------------------------------
@@ -216,66 +253,114 @@ def fourier_features(df: DataFrame, n_in: int, dim: int, gamma: float, seed: int
     return df.withColumn("features", array_to_vector(project(vector_to_array("features"))))
 
 
+# --- random forest ---------------------------------------------------------------
+
+def fit_forest(of_kinds: DataFrame, n_trees: int = FOREST_TREES) -> list[RandomForestClassificationModel]:
+    """The trees of a random forest, each fitted on its own bootstrap sample.
+
+    MLlib draws every row Poisson(1) times for a tree. ``n`` such customers
+    together are drawn Poisson(n) times, so that is the weight of their kind.
+    """
+
+    @pandas_udf("array<double>")
+    def drawn(kind: pd.Series, n: pd.Series) -> pd.Series:
+        draws = (np.random.default_rng([SEED, k % 2**64]).poisson(m, n_trees) for k, m in zip(kind.tolist(), n.tolist()))
+        return pd.Series([d.astype(float) for d in draws], dtype=object)
+
+    path = fresh_dir(of_kinds.sparkSession, "samples")
+    train = _train(of_kinds).select("features", "label", F.posexplode(drawn(F.xxhash64("pattern", "label"), "n")).alias("tree", "weight"))
+    train.write.partitionBy("tree").parquet(path)
+    samples = of_kinds.sparkSession.read.schema(train.schema).parquet(path)
+
+    def fit(tree: int) -> RandomForestClassificationModel:
+        est = RandomForestClassifier(numTrees=1, bootstrap=False, maxDepth=5, impurity="gini", featureSubsetStrategy="sqrt", seed=SEED + tree, weightCol="weight")
+        return est.fit(samples.where(F.col("tree") == tree))
+
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        return list(pool.map(fit, range(n_trees)))
+
+
+def score_forest(trees: list[RandomForestClassificationModel], of_kinds: DataFrame) -> DataFrame:
+    """(pattern, probability, prediction) of each kind by the trees' averaged vote."""
+    each = of_kinds.select("pattern", "features").dropDuplicates(["pattern"])
+    votes = [
+        tree.transform(each).select("pattern", F.struct(F.lit(i).alias("tree"), vector_to_array("probability")[1].alias("p")).alias("vote"))
+        for i, tree in enumerate(trees)
+    ]
+    # Added up in the order of the trees, so that sums are the same in every run.
+    total = F.aggregate(F.array_sort(F.collect_list("vote")), F.lit(0.0), lambda acc, v: acc + v["p"])
+    chance = reduce(DataFrame.unionByName, votes).groupBy("pattern").agg((total / len(trees)).alias("p"))
+    return chance.select("pattern", array_to_vector(F.array(1 - F.col("p"), "p")).alias("probability"), (F.col("p") > 0.5).cast("double").alias("prediction"))
+
+
 # --- the eight families ----------------------------------------------------------
 
-def _fit_score(estimator, data: DataFrame) -> DataFrame:
-    model = estimator.fit(_train(data))
-    return model.transform(data)
+def _fit_score(estimator, of_kinds: DataFrame) -> DataFrame:
+    """Fit on the train rows of ``kinds`` and score each kind once."""
+    model = estimator.setWeightCol("n").fit(_train(of_kinds))
+    return model.transform(of_kinds.select("pattern", "features").dropDuplicates(["pattern"]))
 
 
-def _n_train(data: DataFrame) -> int:
-    return _train(data).count()
+def _n_train(of_kinds: DataFrame) -> int:
+    return _train(of_kinds).agg(F.sum("n")).first()[0]
 
 
-def predict(name: str, enc: Encoded) -> DataFrame:
-    data = enc.data
+def score_kinds(name: str, enc: Encoded, of_kinds: DataFrame) -> DataFrame:
+    """(pattern, prediction) of one family, with ``probability`` where it has one."""
     if name == "knn":
-        return _out(knn_predict(enc, 3))
+        return knn_votes(enc, 3)
     if name == "logistic_regression":
-        n = _n_train(data)
-        est = LogisticRegression(regParam=1.0 / n, elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-8)
-        return _out(_fit_score(est, data), with_probability=True)
+        n = _n_train(of_kinds)
+        return _fit_score(LogisticRegression(regParam=1.0 / n, elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-8), of_kinds)
     if name == "linear_svm":
-        n = _n_train(data)
-        return _out(_fit_score(LinearSVC(regParam=1.0 / n, standardization=False, maxIter=200, tol=1e-8), data))
+        n = _n_train(of_kinds)
+        return _fit_score(LinearSVC(regParam=1.0 / n, standardization=False, maxIter=200, tol=1e-8), of_kinds)
     if name == "kernel_svm":
         n_in = len(enc.slot_names())
-        mapped = fourier_features(data, n_in, dim=256, gamma=1.0 / max(n_in, 1))
-        n = _n_train(data)
-        return _out(_fit_score(LinearSVC(regParam=1.0 / (100.0 * n), standardization=False, maxIter=300, tol=1e-8), mapped))
+        mapped = fourier_features(of_kinds, n_in, dim=256, gamma=1.0 / max(n_in, 1))
+        n = _n_train(of_kinds)
+        return _fit_score(LinearSVC(regParam=1.0 / (100.0 * n), standardization=False, maxIter=300, tol=1e-8), mapped)
     if name == "decision_tree_full":
-        return _out(_fit_score(DecisionTreeClassifier(maxDepth=30, impurity="gini", seed=SEED), data))
+        return _fit_score(DecisionTreeClassifier(maxDepth=30, impurity="gini", seed=SEED), of_kinds)
     if name == "decision_tree":
-        return _out(_fit_score(DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED), data))
+        return _fit_score(DecisionTreeClassifier(maxDepth=5, impurity="gini", seed=SEED), of_kinds)
     if name == "random_forest":
-        est = RandomForestClassifier(numTrees=100, maxDepth=5, impurity="gini", featureSubsetStrategy="sqrt", seed=SEED)
-        return _out(_fit_score(est, data), with_probability=True)
+        return score_forest(fit_forest(of_kinds), of_kinds)
     if name == "gradient_boosting":
         est = GBTClassifier(maxIter=BOOSTING_ROUNDS, maxDepth=5, stepSize=0.05, lossType="logistic", seed=SEED, checkpointInterval=10)
-        return _out(_fit_score(est, data))
+        return _fit_score(est, of_kinds)
     if name == "naive_bayes":
-        return _out(_fit_score(NaiveBayes(modelType="gaussian"), data))
+        return _fit_score(NaiveBayes(modelType="gaussian"), of_kinds)
     raise KeyError(name)
 
 
+def predict(name: str, enc: Encoded) -> DataFrame:
+    with_probability = name in ("logistic_regression", "random_forest")
+    scored = score_kinds(name, enc, kinds(enc)).select("pattern", "prediction", *["probability"] * with_probability)
+    return _out(by_customer(enc, stored(scored, fresh_dir(enc.data.sparkSession, "scores"))), with_probability)
+
+
 def all_predictions(enc: Encoded) -> DataFrame:
     """Predictions of every family, fitted concurrently.
 
     Each fit is a sequence of small distributed jobs (gradient boosting alone
     runs its rounds one after another), so the families are submitted from
     separate threads and Spark interleaves their tasks. Each family's
-    predictions are checkpointed as soon as they are scored, so the union
-    reads materialized rows and a lost executor recomputes nothing upstream.
+    predictions are stored as soon as its kinds are scored, and customers meet
+    those of all families in one join.
     """
+    of_kinds = kinds(enc)
+    root = fresh_dir(enc.data.sparkSession, "scores")
 
     def one(item: tuple[str, str]) -> DataFrame:
         key, label = item
-        scored = predict(key, enc).select("phone", "split", "label", "prediction")
-        return scored.withColumn("model", F.lit(label)).checkpoint(eager=True)
+        scored = score_kinds(key, enc, of_kinds).select("pattern", "prediction", F.lit(label).alias("model"))
+        return stored(scored, f"{root}/{key}")
 
     with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
         frames = list(pool.map(one, MODEL_NAMES.items()))
-    return reduce(DataFrame.unionByName, frames)
+    scored = by_customer(enc, reduce(DataFrame.unionByName, frames))
+    return scored.select("phone", "split", *[F.col(c).cast("int").alias(c) for c in ("label", "prediction")], "model")
 
 
 def accuracy(scored: DataFrame) -> DataFrame:
@@ -305,7 +390,7 @@ def confusion(scored: DataFrame) -> DataFrame:
 
 def _single(name: str):
     def run(spark: SparkSession, base: str) -> DataFrame:
-        return predict(name, prepared(spark, base))
+        return predict(name, encoded(spark, base))
 
     run.__name__ = name
     run.__doc__ = f"Per-customer predictions of the {name.replace('_', ' ')} model."
@@ -324,15 +409,15 @@ gaussian_naive_bayes = _single("naive_bayes")
 
 
 def model_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    return accuracy(all_predictions(prepared(spark, base)))
+    return accuracy(all_predictions(encoded(spark, base)))
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return confusion(all_predictions(prepared(spark, base)))
+    return confusion(all_predictions(encoded(spark, base)))
 
 
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    acc = accuracy(all_predictions(prepared(spark, base)))
+    acc = accuracy(all_predictions(encoded(spark, base)))
     return acc.where(F.col("split") == "test").select("model", "accuracy_pct")
 
 
@@ -340,11 +425,14 @@ def registrants_only_accuracy(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of the random forest on all customers, and on seminar
     registrants only, each beside the share of the more common label."""
 
-    def scored(name: str, table: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
-        return predict("random_forest", prepared(spark, base, table)).withColumn("training_set", F.lit(name))
+    attributes = customers_by_origin(spark, base).select("phone", *D.MODEL_FEATURES, "bought", "registered")
+    everyone = stored(attributes, fresh_dir(spark, "customers"))
+
+    def scored(name: str, people: DataFrame) -> DataFrame:
+        return predict("random_forest", with_double_label(encode(people))).withColumn("training_set", F.lit(name))
 
     is_test, bought = F.col("split") == "test", F.col("label") == 1
-    counts = scored("all customers", customers).unionByName(scored("registrants", registrant_customers)).groupBy("training_set").agg(
+    counts = scored("all customers", everyone).unionByName(scored("registrants", everyone.where("registered"))).groupBy("training_set").agg(
         F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"),
         F.count_if(is_test & (F.col("label") == F.col("prediction"))).alias("n_correct"), F.count_if(is_test & bought).alias("_bought"),
     )
@@ -356,7 +444,7 @@ def registrant_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of every model fitted and tested on seminar registrants
     only, beside the share of the more common label. Customers who enrolled
     without registering have no seminar attributes, which gives them away."""
-    scored = all_predictions(prepared(spark, base, registrant_customers)).where(F.col("split") == "test")
+    scored = all_predictions(encoded(spark, base, registrant_customers)).where(F.col("split") == "test")
     counts = scored.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"), F.count_if(F.col("label") == 1).alias("n_bought")
     )

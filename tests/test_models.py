@@ -158,3 +158,22 @@ def test_naive_bayes_closed_form(spark, encoded):
     want = {r.phone: predict(np.array(r.x)) for r in rows}
     got = {r.phone: r.prediction for r in M.predict("naive_bayes", encoded).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("name", ["linear_svm", "kernel_svm", "gradient_boosting"])
+def test_fits_read_each_kind_of_customer_once(spark, encoded, monkeypatch, name):
+    """Customers that are equal in attributes and label are one weighted row of a
+    fit, so that its work doesn't grow with their number."""
+    monkeypatch.setattr(M, "BOOSTING_ROUNDS", 2)
+    estimator, read = {"gradient_boosting": M.GBTClassifier}.get(name, M.LinearSVC), []
+    fit = estimator.fit
+    monkeypatch.setattr(estimator, "fit", lambda self, rows, *args: read.append(rows.count()) or fit(self, rows, *args))
+    assert M.predict(name, encoded).count() == encoded.data.count()
+    assert read == [encoded.data.where("split = 'train'").groupBy("features", "label").count().count()]
+
+
+def test_weighted_kinds_give_the_model_of_all_customers(spark, encoded):
+    n = encoded.data.where("split = 'train'").count()
+    plain = M.LinearSVC(regParam=1.0 / n, standardization=False, maxIter=200, tol=1e-8).fit(encoded.data.where("split = 'train'"))
+    want = {r.phone: int(r.prediction) for r in plain.transform(encoded.data).collect()}
+    assert {r.phone: r.prediction for r in M.predict("linear_svm", encoded).collect()} == want
