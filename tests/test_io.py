@@ -175,3 +175,10 @@ def test_lead_identity_clusters_match_union_find(spark, odd_dir):
     want = union_find_over(sorted(tuple(r.node) for r in nodes.collect()), [(tuple(r.node), r.key) for r in edges.collect()])
     got = {(r.source, r.row_id): (r.cluster_source, r.cluster_row_id) for r in lead_identity_clusters(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_session_stream_stores_only_what_sessions_need(spark, small_dir):
+    table = S.SessionTable(spark, fresh())
+    table.merge(spark.read.parquet(f"{small_dir}/page_hits.parquet"), 0)
+    assert table.hits.table().columns == ["event_id", "user_id", "ts", "page_type"]
+    assert not {"page_path", "received_at"} & set(spark.read.parquet(table.hits.root).columns)
