@@ -59,7 +59,7 @@ def encoder(features: tuple[str, ...]) -> Pipeline:
 
 
 def encode(cust: DataFrame, features: tuple[str, ...] = D.MODEL_FEATURES) -> Encoded:
-    model: PipelineModel = encoder(features).fit(cust)
+    model: PipelineModel = encoder(features).fit(cust.select(*features).distinct())
     labels = model.stages[0].labelsArray
     levels = {f: list(labels[i]) for i, f in enumerate(features)}
     data = (

@@ -35,6 +35,7 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -109,9 +110,20 @@ def _train(data: DataFrame) -> DataFrame:
 
 def kinds(enc: Encoded) -> DataFrame:
     """(pattern, features, split, label, n): the number of customers of each
-    kind, split and label, stored in a fixed order."""
-    counts = enc.data.groupBy(_pattern(enc).alias("pattern"), "features", "split", "label").agg(F.count(F.lit(1)).alias("n"))
-    return stored(counts.orderBy("pattern", "split", "label"), fresh_dir(enc.data.sparkSession, "kinds"))
+    kind, split and label, stored in a fixed order. Indicator vectors are made
+    once for each kind, from its pattern."""
+    counts = enc.data.groupBy(_pattern(enc).alias("pattern"), "split", "label").agg(F.count(F.lit(1)).alias("n"))
+    ones = [(F.col("pattern")[i] == j).cast("double") for i, f in enumerate(enc.features) for j in range(len(enc.levels[f]))]
+    vectors = counts.withColumn("_ones", array_to_vector(F.array(*ones).cast("array<double>")))
+    features = F.col("features").alias("features", metadata=enc.data.schema["features"].metadata)
+    each = VectorAssembler(inputCols=["_ones"], outputCol="features").transform(vectors)
+    return stored(each.select("pattern", features, "split", "label", "n").orderBy("pattern", "split", "label"), fresh_dir(enc.data.sparkSession, "kinds"))
+
+
+def by_kind(of_kinds: DataFrame, scored: DataFrame) -> DataFrame:
+    """The predictions for each kind, beside its number ``n`` of customers in each
+    split and with each label: enough to count by, without a row for each customer."""
+    return of_kinds.select("pattern", "split", "label", "n").join(scored, "pattern", "left")
 
 
 def by_customer(enc: Encoded, scored: DataFrame) -> DataFrame:
@@ -340,16 +352,14 @@ def predict(name: str, enc: Encoded) -> DataFrame:
     return _out(by_customer(enc, stored(scored, fresh_dir(enc.data.sparkSession, "scores"))), with_probability)
 
 
-def all_predictions(enc: Encoded) -> DataFrame:
-    """Predictions of every family, fitted concurrently.
+def score_families(enc: Encoded, of_kinds: DataFrame) -> DataFrame:
+    """(pattern, prediction, model) of every family, fitted concurrently.
 
     Each fit is a sequence of small distributed jobs (gradient boosting alone
     runs its rounds one after another), so the families are submitted from
     separate threads and Spark interleaves their tasks. Each family's
-    predictions are stored as soon as its kinds are scored, and customers meet
-    those of all families in one join.
+    predictions are stored as soon as its kinds are scored.
     """
-    of_kinds = kinds(enc)
     root = fresh_dir(enc.data.sparkSession, "scores")
 
     def one(item: tuple[str, str]) -> DataFrame:
@@ -359,30 +369,49 @@ def all_predictions(enc: Encoded) -> DataFrame:
 
     with ThreadPoolExecutor(max_workers=len(MODEL_NAMES)) as pool:
         frames = list(pool.map(one, MODEL_NAMES.items()))
-    scored = by_customer(enc, reduce(DataFrame.unionByName, frames))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def all_predictions(enc: Encoded) -> DataFrame:
+    """Every customer with the predictions of every family."""
+    scored = by_customer(enc, score_families(enc, kinds(enc)))
     return scored.select("phone", "split", *[F.col(c).cast("int").alias(c) for c in ("label", "prediction")], "model")
 
 
-def accuracy(scored: DataFrame) -> DataFrame:
+def all_kind_predictions(enc: Encoded) -> DataFrame:
+    """Every kind, split and label with the predictions of every family and its
+    number ``n`` of customers."""
+    of_kinds = kinds(enc)
+    return by_kind(of_kinds, score_families(enc, of_kinds))
+
+
+def _total(condition: F.Column, n: F.Column | int) -> F.Column:
+    """The customers in rows where ``condition`` holds, with ``n`` in each row."""
+    return F.sum(F.when(condition, F.lit(n)).otherwise(0))
+
+
+def accuracy(scored: DataFrame, n: F.Column | int = 1) -> DataFrame:
+    """Share of right predictions; each row of ``scored`` stands for ``n`` customers."""
     acc = scored.groupBy("model", "split").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"),
+        F.sum(F.lit(n)).alias("n_rows"),
+        _total(F.col("label") == F.col("prediction"), n).alias("n_correct"),
     )
     return acc.withColumn("accuracy_pct", half_up_pct("n_correct", "n_rows"))
 
 
-def confusion(scored: DataFrame) -> DataFrame:
-    """Actual-by-predicted counts on test rows, all four cells per model."""
+def confusion(scored: DataFrame, n: F.Column | int = 1) -> DataFrame:
+    """Actual-by-predicted counts on test rows, all four cells per model; each
+    row of ``scored`` stands for ``n`` customers."""
     test = scored.where(F.col("split") == "test")
     cells = F.array(*[F.struct(F.lit(a).alias("actual"), F.lit(p).alias("predicted")) for a in (0, 1) for p in (0, 1)])
     per = test.groupBy("model").agg(
-        *[F.count_if((F.col("label") == a) & (F.col("prediction") == p)).alias(f"n{a}{p}") for a in (0, 1) for p in (0, 1)]
+        *[_total((F.col("label") == a) & (F.col("prediction") == p), n).alias(f"n{a}{p}") for a in (0, 1) for p in (0, 1)]
     )
-    n = F.when(F.col("c.actual") == 0, F.when(F.col("c.predicted") == 0, F.col("n00")).otherwise(F.col("n01"))).otherwise(
+    cell = F.when(F.col("c.actual") == 0, F.when(F.col("c.predicted") == 0, F.col("n00")).otherwise(F.col("n01"))).otherwise(
         F.when(F.col("c.predicted") == 0, F.col("n10")).otherwise(F.col("n11"))
     )
     return per.select("model", F.explode(cells).alias("c"), "n00", "n01", "n10", "n11").select(
-        "model", F.col("c.actual").alias("actual"), F.col("c.predicted").alias("predicted"), n.cast("long").alias("n")
+        "model", F.col("c.actual").alias("actual"), F.col("c.predicted").alias("predicted"), cell.cast("long").alias("n")
     )
 
 
@@ -413,11 +442,11 @@ def model_accuracy(spark: SparkSession, base: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
-    return confusion(all_predictions(encoded(spark, base)))
+    return confusion(all_kind_predictions(encoded(spark, base)), F.col("n"))
 
 
 def model_comparison(spark: SparkSession, base: str) -> DataFrame:
-    acc = accuracy(all_predictions(encoded(spark, base)))
+    acc = accuracy(all_kind_predictions(encoded(spark, base)), F.col("n"))
     return acc.where(F.col("split") == "test").select("model", "accuracy_pct")
 
 

@@ -177,3 +177,22 @@ def test_weighted_kinds_give_the_model_of_all_customers(spark, encoded):
     plain = M.LinearSVC(regParam=1.0 / n, standardization=False, maxIter=200, tol=1e-8).fit(encoded.data.where("split = 'train'"))
     want = {r.phone: int(r.prediction) for r in plain.transform(encoded.data).collect()}
     assert {r.phone: r.prediction for r in M.predict("linear_svm", encoded).collect()} == want
+
+
+def test_accuracies_are_counted_by_kind(spark, encoded, monkeypatch):
+    """Counts over kinds are those over customers, and need no row for each."""
+    monkeypatch.setattr(M, "BOOSTING_ROUNDS", 2)
+    monkeypatch.setattr(M, "MODEL_NAMES", {k: M.MODEL_NAMES[k] for k in ("decision_tree", "naive_bayes", "gradient_boosting")})
+    by_kind = M.all_kind_predictions(encoded).persist()
+    by_customer = M.all_predictions(encoded).persist()
+    n_kinds = encoded.data.groupBy("features", "split", "label").count().count()
+    assert by_kind.count() == 3 * n_kinds < by_customer.count()
+    assert set(M.accuracy(by_kind, F.col("n")).collect()) == set(M.accuracy(by_customer).collect())
+    assert set(M.confusion(by_kind, F.col("n")).collect()) == set(M.confusion(by_customer).collect())
+
+
+def test_kinds_have_the_vectors_of_their_customers(spark, encoded):
+    want = {(r.features, r.split, r.label, r["count"]) for r in encoded.data.groupBy("features", "split", "label").count().collect()}
+    got = M.kinds(encoded)
+    assert {(r.features, r.split, r.label, r.n) for r in got.collect()} == want
+    assert got.schema["features"].metadata == encoded.data.schema["features"].metadata
