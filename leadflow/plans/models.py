@@ -438,7 +438,7 @@ gaussian_naive_bayes = _single("naive_bayes")
 
 
 def model_accuracy(spark: SparkSession, base: str) -> DataFrame:
-    return accuracy(all_predictions(encoded(spark, base)))
+    return accuracy(all_kind_predictions(encoded(spark, base)), F.col("n"))
 
 
 def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
