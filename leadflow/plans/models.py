@@ -473,9 +473,9 @@ def registrant_model_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Test accuracy of every model fitted and tested on seminar registrants
     only, beside the share of the more common label. Customers who enrolled
     without registering have no seminar attributes, which gives them away."""
-    scored = all_predictions(encoded(spark, base, registrant_customers)).where(F.col("split") == "test")
+    scored, n = all_kind_predictions(encoded(spark, base, registrant_customers)).where(F.col("split") == "test"), F.col("n")
     counts = scored.groupBy("model").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("label") == F.col("prediction")).alias("n_correct"), F.count_if(F.col("label") == 1).alias("n_bought")
+        F.sum(n).alias("n_rows"), _total(F.col("label") == F.col("prediction"), n).alias("n_correct"), _total(F.col("label") == 1, n).alias("n_bought")
     )
     majority = F.greatest("n_bought", F.col("n_rows") - F.col("n_bought"))
     return counts.select(
