@@ -458,12 +458,14 @@ def registrants_only_accuracy(spark: SparkSession, base: str) -> DataFrame:
     everyone = stored(attributes, fresh_dir(spark, "customers"))
 
     def scored(name: str, people: DataFrame) -> DataFrame:
-        return predict("random_forest", with_double_label(encode(people))).withColumn("training_set", F.lit(name))
+        enc = with_double_label(encode(people))
+        of_kinds = kinds(enc)
+        return by_kind(of_kinds, score_kinds("random_forest", enc, of_kinds).select("pattern", "prediction")).withColumn("training_set", F.lit(name))
 
-    is_test, bought = F.col("split") == "test", F.col("label") == 1
+    is_test, bought, n = F.col("split") == "test", F.col("label") == 1, F.col("n")
     counts = scored("all customers", everyone).unionByName(scored("registrants", everyone.where("registered"))).groupBy("training_set").agg(
-        F.count_if(~is_test).alias("n_train"), F.count_if(is_test).alias("n_test"),
-        F.count_if(is_test & (F.col("label") == F.col("prediction"))).alias("n_correct"), F.count_if(is_test & bought).alias("_bought"),
+        _total(~is_test, n).alias("n_train"), _total(is_test, n).alias("n_test"),
+        _total(is_test & (F.col("label") == F.col("prediction")), n).alias("n_correct"), _total(is_test & bought, n).alias("_bought"),
     )
     majority = F.greatest("_bought", F.col("n_test") - F.col("_bought"))
     return counts.withColumns({"accuracy_pct": half_up_pct("n_correct", "n_test"), "majority_pct": half_up_pct(majority, "n_test")}).drop("_bought")
