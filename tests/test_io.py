@@ -93,6 +93,26 @@ def test_sessions_change_only_where_hits_arrive(spark):
     assert {(r.user_id, r.n_hits) for r in written.collect()} == {(1, 4), (1, 0)}
 
 
+def test_sessions_of_a_batch_are_made_once(spark, monkeypatch):
+    """Joining them with stored ones takes what was kept, not the hits again."""
+    at, joined, plans = dt.datetime(2018, 3, 1, tzinfo=dt.timezone.utc), S.H.joined_sessions, []
+    # hits without a visitor or a kind of page, and one that comes twice
+    rows = [(1, 1, at, at, "/", "product"), (1, 1, at, at, "/", "product"), (2, None, at, at, "/", None), (3, 1, at, at, "/", None)]
+
+    def noted(parts, *args):
+        plans.append(parts._jdf.queryExecution().withCachedData().toString())
+        return joined(parts, *args)
+
+    monkeypatch.setattr(S.H, "joined_sessions", noted)
+    table, kept = S.SessionTable(spark, fresh()), spark.sparkContext._jsc.getPersistentRDDs
+    before = kept().size()
+    for batch_id in range(2):
+        table.merge(spark.createDataFrame(rows, PAGE_HITS), batch_id)
+    assert all("InMemoryRelation" in plan for plan in plans) and len(plans) == 2
+    assert [(r.user_id, r.n_hits, r.n_product_hits) for r in table.table().collect()] == [(1, 2, 1)]
+    assert kept().size() <= before
+
+
 def test_hit_streams_lose_nothing_in_any_file_order(spark, odd_dir):
     """Files out of order, one for each micro-batch, and a stop halfway."""
     src, hits = fresh(), spark.read.parquet(f"{odd_dir}/page_hits.parquet").orderBy("received_at", "event_id")
