@@ -9,6 +9,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from leadflow.operators.identity import connected_components, lead_identity_clusters, record_keys
+from leadflow.sources import landing
 from leadflow.sources.exports import read_csv, write_csv
 from leadflow.sources.landing import HitMerger, SheetLoader
 from leadflow.sources.schemas import PAGE_HITS
@@ -70,6 +71,29 @@ def test_hits_merge_after_an_empty_batch(spark, small_dir):
     assert m.table().count() == hits.select("event_id").distinct().count() == m.new_in(1).count()
 
 
+def test_hit_merge_shuffles_a_batch_once(spark, monkeypatch):
+    """And hits without an id, or that come again on another day, are kept."""
+    at = lambda day: day and dt.datetime(2018, 3, day, tzinfo=dt.timezone.utc)
+    # made-up pairs of event and day of arrival
+    batches = [[(1, 1), (None, 1), (None, 1), (2, 1), (2, 1)], [(1, 1), (2, 2), (3, None), (None, 1)]]
+    write, plans = landing.overwrite_partitions, []
+
+    def noted(new, *args):
+        plans.append(new._jdf.queryExecution().executedPlan().toString())
+        write(new, *args)
+
+    monkeypatch.setattr(landing, "overwrite_partitions", noted)
+    merger, limit = HitMerger(spark, fresh()), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        for batch_id in (0, 1, 1):
+            merger.merge(spark.createDataFrame([(e, 1, at(1), at(day), "/", None) for e, day in batches[batch_id]], PAGE_HITS), batch_id)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1, 2, 2]  # the batch, and what it is compared with
+    assert bag([(r.event_id,) for r in merger.table().collect()]) == bag([(None,), (None,), (1,), (2,), (2,), (3,)])
+
+
 def test_streams_of_an_empty_table_are_empty(spark, small_dir):
     src = fresh()
     spark.read.parquet(f"{small_dir}/page_hits.parquet").limit(0).write.parquet(f"{src}/page_hits.parquet")
