unified_leads: only records that share a contact take part in linking

Symptom: To link the records of one person, every record and every email and phone was shuffled several times in each round, though most are held by one record and link nothing.
Evidence: Over 900,000 records (0.02 GB) the query shuffled 599 MB, used 0.63 GB of disk and took 3255 CPU seconds a GB; four fifths of the shuffle fell in three rounds.
Fix: Emails and phones that only one record holds are left out before the rounds. Records that share none are their own cluster and join again at the end.
Effect: at 1 GB of input CPU 1471 -> 981 s, shuffle 6.21 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 604 -> 436 MB; at 6 GB of input CPU 6728 -> 4105 s, shuffle 37.98 -> 23.03 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 30 -> 30 s, peak JVM execution memory of a task 738 -> 839 MB; with hot keys, at 1 GB of input CPU 1301 -> 958 s, shuffle 6.21 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.35 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 604 -> 436 MB.

@@ -71,10 +71,20 @@ def record_keys(regs: DataFrame, enrs: DataFrame) -> tuple[DataFrame, DataFrame]
     return recs.select("node"), keys
 
 
+def linking(edges: DataFrame) -> DataFrame:
+    """The ``edges`` of keys that stand in more than one; other keys link nothing."""
+    shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return edges.join(shared, "key", "left_semi").select(*edges.columns)
+
+
 def lead_identity_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The cluster of every record. Only records that share a key with another
+    take part in the rounds; the rest are their own cluster."""
     ensure_checkpoint_dir(spark)
     nodes, edges = record_keys(read_table(spark, base, "registrations"), read_table(spark, base, "enrollments"))
-    cc = connected_components(edges.checkpoint(eager=True), nodes)
+    links = linking(edges.checkpoint(eager=True)).checkpoint(eager=True)
+    linked = connected_components(links, links.select("node").distinct())
+    cc = nodes.join(linked, "node", "left").withColumn("cluster", F.coalesce("cluster", "node"))
     return cc.select(
         F.col("node.source").alias("source"),
         F.col("node.row_id").alias("row_id"),

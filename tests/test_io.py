@@ -8,6 +8,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from leadflow.operators import identity
 from leadflow.operators.identity import connected_components, lead_identity_clusters, record_keys
 from leadflow.sources import landing
 from leadflow.sources.exports import read_csv, write_csv
@@ -221,6 +222,24 @@ def test_lead_identity_clusters_match_union_find(spark, odd_dir):
     assert got == want
 
 
+def test_only_records_that_share_a_key_take_part_in_the_rounds(spark, monkeypatch):
+    # made-up contacts: 1 and 2 share a phone, 2 and the enrollment an email, 3 is alone, 4 and 5 have none
+    base, taken, search = fresh(), [], identity.connected_components
+    contacts = [(1, "a@x.tw", "0911111111"), (2, "B@x.tw ", "886911111111"), (3, "c@x.tw", "0933333333"), (4, None, None), (5, " ", "")]
+    spark.createDataFrame(contacts, "row_id long, email string, phone string").write.parquet(f"{base}/registrations.parquet")
+    spark.createDataFrame([(1, "b@x.tw", None)], "row_id long, email string, contact_phone string").write.parquet(f"{base}/enrollments.parquet")
+
+    def noted(edges, nodes):
+        taken.append((bag(nodes.select("node.*").collect()), edges.count()))
+        return search(edges, nodes)
+
+    monkeypatch.setattr(identity, "connected_components", noted)
+    got = {(r.source, r.row_id): (r.cluster_source, r.cluster_row_id) for r in lead_identity_clusters(spark, base).collect()}
+    alone = {("registrations", n): ("registrations", n) for n in (3, 4, 5)}
+    assert got == alone | dict.fromkeys([("registrations", 1), ("registrations", 2), ("enrollments", 1)], ("enrollments", 1))
+    assert taken == [(bag([("enrollments", 1), ("registrations", 1), ("registrations", 2)]), 4)]
+
+
 def test_session_stream_stores_only_what_sessions_need(spark, small_dir):
     table = S.SessionTable(spark, fresh())
     table.merge(spark.read.parquet(f"{small_dir}/page_hits.parquet"), 0)
